@@ -1,0 +1,3 @@
+"""DuckDB statements of what the simpler queries return, over the stored tables as views."""
+
+QUERIES: dict[str, str] = {}
