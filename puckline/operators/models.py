@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from puckline.session import materialize
+
 # Feature sets of the three served goal models.
 FEATURE_SETS = {
     "simple_dist": ("distance",),
@@ -51,9 +53,10 @@ def seeded_split(df: DataFrame, seed: int = 42, valid_fraction: float = 0.2,
     """
     groups = [stratify] if stratify else []
     u = seeded_uniform(seed, key_cols)
-    n_total = df.count()
+    keyed = materialize(df.withColumn("_u", u))
+    n_total = keyed.count()
     n_buckets = max(1, min(1 << 16, math.ceil(n_total / 200_000)))
-    hashed = df.withColumns({"_u": u, "_b": F.floor(u * n_buckets).cast("int")})
+    hashed = keyed.withColumn("_b", F.floor(F.col("_u") * n_buckets).cast("int"))
     counts = hashed.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     # counts has at most (labels x buckets) rows.
     by_group = Window.partitionBy(*groups) if groups else Window.partitionBy()

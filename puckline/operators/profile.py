@@ -2,8 +2,8 @@
 
 Histogram bins follow NumPy's rules: ``bins`` equal-width bins between the minimum and the
 maximum of the values, closed on the left, the last also on the right; a zero range is widened
-to +-0.5. The bounds are scalar subqueries (one partial aggregate each), every value is binned
-in its own row, counts are partial aggregates, and the complete list of bins comes from a
+to +-0.5. The range is one partial aggregate (a single broadcast row), every value is binned in its
+own row, counts are partial aggregates, and the complete list of bins comes from a
 ``bins``-row range, so every bin appears and nothing is gathered on one task.
 """
 
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from puckline.operators.archive import PLAYER_ROLES
 
 
-def _bounds(values: DataFrame, col: str) -> tuple[Column, Column]:
-    """Lower and upper edge of the histogram range, as scalar subqueries."""
-    stats = values.where(F.col(col).isNotNull()).select(
-        F.struct(F.min(col).cast("double").alias("lo"),
-                 F.max(col).cast("double").alias("hi"))).scalar()
-    lo, hi = stats["lo"], stats["hi"]
-    same = lo == hi
-    return (F.when(same, lo - 0.5).otherwise(lo), F.when(same, hi + 0.5).otherwise(hi))
+def _with_bounds(values: DataFrame, col: str, prefix: str = "") -> DataFrame:
+    """Attach the histogram range of ``col`` as columns ``{prefix}lo`` and ``{prefix}hi``.
+
+    The range is one partial aggregate, a single row, broadcast to every task.
+    """
+    stats = values.where(F.col(col).isNotNull()).agg(
+        F.min(col).cast("double").alias("_lo"), F.max(col).cast("double").alias("_hi"))
+    same = F.col("_lo") == F.col("_hi")
+    bounds = stats.select(F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias(prefix + "lo"),
+                          F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias(prefix + "hi"))
+    # The bounds table has exactly one row.
+    return values.crossJoin(F.broadcast(bounds))
 
 
 def _edge(k: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -30,21 +34,31 @@ def _edge(k: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when(k >= bins, hi).otherwise(k * step + lo)
 
 
-def bin_index(value: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """0-based bin of ``value`` among ``bins`` equal-width bins of [lo, hi] (NumPy's rule)."""
-    raw = ((value - lo) * (F.lit(float(bins)) / (hi - lo))).cast("int")
-    i = F.least(raw, F.lit(bins - 1))
-    i = F.when(value < _edge(i, lo, hi, bins), i - 1).otherwise(i)
-    i = F.when((value >= _edge(i + 1, lo, hi, bins)) & (i != bins - 1), i + 1).otherwise(i)
-    return F.when(value.isNotNull(), i)
+def with_bin_index(df: DataFrame, value: str, lo: str, hi: str, bins: int, out: str) -> DataFrame:
+    """Add the 0-based bin of ``value`` among ``bins`` equal-width bins of [lo, hi].
 
-
-def _all_bins(values: DataFrame, lo: Column, hi: Column, bins: int) -> DataFrame:
-    spark = values.sparkSession
-    return spark.range(bins).select(
-        F.col("id").cast("int").alias("bin"),
-        _edge(F.col("id"), lo, hi, bins).alias("lo"),
-        _edge(F.col("id") + 1, lo, hi, bins).alias("hi"))
+    NumPy's rule: the scaled index, then corrected against the exact bin edges.
+    """
+    v, lo_c, hi_c = F.col(value), F.col(lo), F.col(hi)
+    raw = F.least(((v - lo_c) * (F.lit(float(bins)) / (hi_c - lo_c))).cast("int"), F.lit(bins - 1))
+    df = df.withColumn("_i0", raw)
+    i0 = F.col("_i0")
+    df = df.withColumn("_i1", F.when(v < _edge(i0, lo_c, hi_c, bins), i0 - 1).otherwise(i0))
+    i1 = F.col("_i1")
+    df = df.withColumn(out, F.when(v.isNull(), F.lit(None).cast("int"))
+                       .when((v >= _edge(i1 + 1, lo_c, hi_c, bins)) & (i1 != bins - 1), i1 + 1)
+                       .otherwise(i1))
+    return df.drop("_i0", "_i1")
+
+
+def _all_bins(bounded: DataFrame, bins: int) -> DataFrame:
+    """Every bin with its edges, from the one-row range."""
+    one = bounded.select("lo", "hi").limit(1)
+    spark = bounded.sparkSession
+    ids = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return ids.crossJoin(F.broadcast(one)).select(
+        "bin", _edge(F.col("bin"), F.col("lo"), F.col("hi"), bins).alias("lo"),
+        _edge(F.col("bin") + 1, F.col("lo"), F.col("hi"), bins).alias("hi"))
 
 
 def split_histogram(values: DataFrame, col: str, condition: Column, names: tuple[str, str],
@@ -53,17 +67,17 @@ def split_histogram(values: DataFrame, col: str, condition: Column, names: tuple
 
     Both series share one set of bins over their joint range; empty bins give 0.
     """
-    lo, hi = _bounds(values, col)
-    binned = values.where(F.col(col).isNotNull()).select(
-        bin_index(F.col(col), lo, hi, bins).alias("bin"),
-        F.coalesce(condition, F.lit(False)).alias("_yes"))
+    rows = values.where(F.col(col).isNotNull()).select(
+        F.col(col).cast("double").alias("_v"), F.coalesce(condition, F.lit(False)).alias("_yes"))
+    bounded = _with_bounds(rows, "_v")
+    binned = with_bin_index(bounded, "_v", "lo", "hi", bins, "bin")
     counts = binned.groupBy("bin").agg(
         F.count(F.when(F.col("_yes"), 1)).alias(names[0]),
         F.count(F.when(~F.col("_yes"), 1)).alias(names[1]))
-    return (_all_bins(values, lo, hi, bins).join(counts, "bin", "left")
+    edges = _all_bins(bounded, bins)
+    return (edges.join(counts, "bin", "left")
             .select("bin", "lo", "hi", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
-                                         for n in names])
-            .orderBy("bin"))
+                                         for n in names]))
 
 
 def goal_rate_histogram(values: DataFrame, col: str, bins: int = 8) -> DataFrame:
@@ -92,12 +106,12 @@ def joint_histogram(values: DataFrame, x: str, y: str, x_bins: int = 10,
 
     Only rows where both values are present count; each axis is binned over its own range.
     """
-    both = values.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    xlo, xhi = _bounds(both, x)
-    ylo, yhi = _bounds(both, y)
-    binned = both.select(bin_index(F.col(x), xlo, xhi, x_bins).alias(f"{_short(x)}_bin"),
-                         bin_index(F.col(y), ylo, yhi, y_bins).alias(f"{_short(y)}_bin"))
     xb, yb = f"{_short(x)}_bin", f"{_short(y)}_bin"
+    both = values.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
+    bounded = _with_bounds(_with_bounds(both, "_x", "x_"), "_y", "y_")
+    binned = with_bin_index(bounded, "_x", "x_lo", "x_hi", x_bins, xb)
+    binned = with_bin_index(binned, "_y", "y_lo", "y_hi", y_bins, yb)
     return (binned.groupingSets([[xb, yb], [xb], [yb]], xb, yb)
             .agg(F.count(F.lit(1)).alias("n")))
 

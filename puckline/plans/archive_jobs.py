@@ -278,7 +278,7 @@ def infer_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
 def goal_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Goal rate per distance bin, with rink sides inferred from the shots themselves."""
     inferred = inferred_side_table(spark, tables_dir)
-    shot_rows = pipelines.shots_only(plays(spark, tables_dir))
+    shot_rows = pipelines.with_flags(pipelines.shots_only(plays(spark, tables_dir)))
     featured = pipelines.with_geometry(sides.side_from_table(shot_rows, inferred))
     return profile.goal_rate_histogram(featured.where(F.col("distance").isNotNull()),
                                        "distance", bins=8)

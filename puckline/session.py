@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session time (feed clocks are UTC), adaptive execution so
 # shuffle partitions coalesce and skewed joins split at run time, and no web UI.
@@ -35,14 +36,32 @@ def build_session(master: str = "local[*]", app_name: str = "puckline",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``; jobs never fall back to a machine-local folder.
+    It is read from ``spark.checkpoint.dir``. Only a local-mode session without that setting
+    (a test or a laptop run) gets a fresh temporary folder of its own; on a cluster the
+    setting is required, since a machine-local folder is not visible to other executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder all "
+                               "executors share")
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of the job ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a result is read several times (a count, then the rows): the upstream plan
+    runs once, and a lost executor recomputes nothing before the checkpoint.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
