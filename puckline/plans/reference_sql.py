@@ -1,3 +1,325 @@
-"""DuckDB statements of what the simpler queries return, over the stored tables as views."""
+"""What the deterministic queries return, stated in DuckDB SQL over the stored tables as views.
 
-QUERIES: dict[str, str] = {}
+These are independent statements of the same rules (row-by-row lookups and correlated
+subqueries instead of sweeps and partial aggregates), used to check the Spark jobs.
+"""
+
+# Kept archive files: a .json name and a game id; per game the latest landing, then the
+# greatest file name.
+KEPT = """
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY gamePk
+                                 ORDER BY landed_ts DESC, source_file DESC) AS rn
+    FROM archive_games WHERE source_file LIKE '%.json' AND gamePk IS NOT NULL)
+  WHERE rn = 1)"""
+
+# One row per play of the kept games, in feed order.
+PLAYS = KEPT + """,
+idx AS (
+  SELECT gamePk AS game_id, liveData.plays.allPlays AS arr,
+         gameData.datetime.dateTime AS start_txt, gameData.datetime.endDateTime AS end_txt,
+         unnest(generate_series(1, len(liveData.plays.allPlays))) AS i
+  FROM kept),
+raw AS (SELECT game_id, CAST(i - 1 AS INTEGER) AS event_idx, arr[i] AS p, start_txt, end_txt
+        FROM idx),
+plays AS (
+  SELECT game_id, event_idx, p.about.period AS period,
+         CASE WHEN len(string_split(p.about.periodTime, ':')) = 2
+              THEN TRY_CAST(string_split(p.about.periodTime, ':')[1] AS INTEGER) * 60
+                   + TRY_CAST(string_split(p.about.periodTime, ':')[2] AS INTEGER) END AS clock_s,
+         p.result.eventTypeId AS event_type, p.team.id AS team_id, p.team.name AS team_name,
+         p.team.triCode AS team_tri,
+         CASE WHEN isnan(p.coordinates.x) THEN NULL ELSE p.coordinates.x END AS x,
+         CASE WHEN isnan(p.coordinates.y) THEN NULL ELSE p.coordinates.y END AS y,
+         p.result.emptyNet AS empty_net_raw, p.result.penaltyMinutes AS penalty_minutes,
+         p.result.secondaryType AS secondary_type, start_txt, end_txt
+  FROM raw)"""
+
+# The side table reduced to its last line per (game, club name).
+SIDES = """
+side_lines AS (
+  SELECT gamePk AS game_id, team_name, norm_x, period_1_side,
+         row_number() OVER (PARTITION BY gamePk, team_name ORDER BY line_no DESC) AS rn,
+         count(*) OVER (PARTITION BY gamePk, team_name) AS n_lines
+  FROM period_sides WHERE gamePk IS NOT NULL),
+sides AS (SELECT game_id, team_name, norm_x, period_1_side, n_lines FROM side_lines
+          WHERE rn = 1)"""
+
+TIDY = PLAYS + "," + SIDES + """,
+sided AS (
+  SELECT pl.*, CASE WHEN pl.period IS NULL THEN NULL
+                    WHEN pl.period % 2 = 1 THEN s.period_1_side
+                    WHEN s.period_1_side IS NULL THEN NULL
+                    WHEN s.period_1_side = 'left' THEN 'right' ELSE 'left' END AS rink_side
+  FROM plays pl LEFT JOIN sides s ON s.game_id = pl.game_id AND s.team_name = pl.team_name),
+geo AS (
+  SELECT *, CASE WHEN rink_side = 'left' THEN 89.0 ELSE -89.0 END AS net_x FROM sided),
+tidy AS (
+  SELECT game_id, event_idx, period, clock_s, event_type, team_id, team_name, x, y,
+         CASE WHEN event_type = 'GOAL' THEN 1 ELSE 0 END AS is_goal,
+         CASE WHEN empty_net_raw THEN 1 ELSE 0 END AS empty_net, rink_side,
+         sqrt((x - net_x) * (x - net_x) + y * y) AS distance,
+         CASE WHEN sqrt((x - net_x) * (x - net_x) + y * y) > 0
+              THEN degrees(acos(least(abs(net_x - x) / sqrt((x - net_x) * (x - net_x) + y * y),
+                                      1.0))) END AS angle,
+         penalty_minutes, start_txt, end_txt
+  FROM geo)"""
+
+PREVIOUS = TIDY + """,
+prev AS (
+  SELECT *,
+         lag(event_type) OVER w AS last_event_type, lag(x) OVER w AS last_x,
+         lag(y) OVER w AS last_y, lag(clock_s) OVER w AS last_clock_s,
+         lag(angle) OVER w AS last_angle
+  FROM tidy
+  WINDOW w AS (PARTITION BY game_id ORDER BY clock_s NULLS LAST, event_idx)),
+seq AS (
+  SELECT *, clock_s - last_clock_s AS time_from_last,
+         sqrt((x - last_x) * (x - last_x) + (y - last_y) * (y - last_y)) AS dist_from_last,
+         coalesce(event_type = last_event_type, false) AS rebound,
+         abs(angle - last_angle) AS change_in_angle
+  FROM prev)"""
+
+PENALTIES = """
+pens AS (
+  SELECT game_id, event_idx, period, team_id, clock_s AS start_s,
+         clock_s + 60 * penalty_minutes AS end_s
+  FROM plays WHERE event_type = 'PENALTY' AND team_id IS NOT NULL AND clock_s IS NOT NULL
+       AND penalty_minutes IS NOT NULL AND period IS NOT NULL),
+clubs AS (
+  SELECT game_id, min(team_id) AS t1 FROM plays WHERE team_id IS NOT NULL GROUP BY game_id),
+pairs AS (
+  SELECT c.game_id, c.t1, (SELECT min(team_id) FROM plays q
+                           WHERE q.game_id = c.game_id AND q.team_id > c.t1) AS t2
+  FROM clubs c),
+opp AS (
+  SELECT pl.game_id, pl.event_idx,
+         CASE WHEN pl.team_id = pr.t1 THEN pr.t2 WHEN pl.team_id = pr.t2 THEN pr.t1 END
+           AS opposing_team_id
+  FROM plays pl LEFT JOIN pairs pr ON pr.game_id = pl.game_id),
+ordered AS (
+  SELECT *, max(end_s) OVER (PARTITION BY game_id, period ORDER BY start_s, end_s, event_idx
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM pens),
+flagged AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR start_s >= prev_end THEN 1 ELSE 0 END)
+              OVER (PARTITION BY game_id, period ORDER BY start_s, end_s, event_idx
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
+  FROM ordered),
+islands AS (
+  SELECT game_id, period, island, min(start_s) AS i_start, max(end_s) AS i_end
+  FROM flagged GROUP BY game_id, period, island),
+penalty_features AS (
+  SELECT pl.game_id, pl.event_idx,
+         CASE WHEN pl.team_id IS NULL OR pl.clock_s IS NULL THEN 5
+              ELSE 5 - (SELECT count(*) FROM pens q WHERE q.game_id = pl.game_id
+                        AND q.period = pl.period AND q.team_id = pl.team_id
+                        AND q.start_s <= pl.clock_s AND pl.clock_s < q.end_s) END AS own_skaters,
+         CASE WHEN pl.team_id IS NULL OR pl.clock_s IS NULL OR o.opposing_team_id IS NULL THEN 5
+              ELSE 5 - (SELECT count(*) FROM pens q WHERE q.game_id = pl.game_id
+                        AND q.period = pl.period AND q.team_id = o.opposing_team_id
+                        AND q.start_s <= pl.clock_s AND pl.clock_s < q.end_s) END AS opp_skaters,
+         CASE WHEN pl.team_id IS NOT NULL THEN
+              (SELECT min(q.start_s) FROM pens q WHERE q.game_id = pl.game_id
+               AND q.period = pl.period AND q.start_s < pl.clock_s AND pl.clock_s < q.end_s)
+              END AS active_penalty_start,
+         CASE WHEN pl.team_id IS NOT NULL THEN
+              (SELECT max(pl.clock_s - i.i_start) FROM islands i WHERE i.game_id = pl.game_id
+               AND i.period = pl.period AND i.i_start < pl.clock_s AND pl.clock_s < i.i_end)
+              END AS powerplay_elapsed,
+         o.opposing_team_id
+  FROM plays pl JOIN opp o ON o.game_id = pl.game_id AND o.event_idx = pl.event_idx)"""
+
+# Live snapshots: failed payloads dropped, exact repeats once; each game's latest snapshot.
+LIVE = """
+snaps AS (SELECT DISTINCT * FROM live_snapshots WHERE id IS NOT NULL),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_ts DESC,
+                                 received_ts DESC) AS rn
+    FROM snaps) WHERE rn = 1),
+shot_lists AS (
+  SELECT *, list_filter(plays, lambda p: p.typeDescKey IN ('shot-on-goal', 'goal', 'missed-shot'))
+            AS shots
+  FROM latest),
+lidx AS (SELECT *, unnest(generate_series(1, len(shots))) AS i FROM shot_lists),
+live_rows AS (
+  SELECT id AS game_id, CAST(i - 1 AS INTEGER) AS shot_idx, period,
+         CASE shots[i].typeDescKey WHEN 'shot-on-goal' THEN 'SHOT' WHEN 'goal' THEN 'GOAL'
+              ELSE 'MISSED_SHOT' END AS event_type,
+         shots[i].details.eventOwnerTeamId AS team_id,
+         shots[i].details.xCoord AS x, shots[i].details.yCoord AS y,
+         shots[i].details.zoneCode AS zone_code, shots[i].situationCode AS situation_code,
+         homeTeam.id AS home_team_id, awayTeam.id AS away_team_id,
+         shots[1].details.zoneCode AS first_zone, shots[1].details.xCoord AS first_x
+  FROM lidx),
+zoned AS (
+  SELECT *,
+         CASE WHEN zone_code = 'O' AND x < 0 THEN 'right' WHEN zone_code = 'O' AND x > 0 THEN 'left'
+              WHEN zone_code = 'D' AND x < 0 THEN 'left' WHEN zone_code = 'D' AND x > 0 THEN 'right'
+              END AS zone_side,
+         CASE WHEN first_zone = 'O' AND first_x < 0 THEN 'right'
+              WHEN first_zone = 'O' AND first_x > 0 THEN 'left'
+              WHEN first_zone = 'D' AND first_x < 0 THEN 'left'
+              WHEN first_zone = 'D' AND first_x > 0 THEN 'right' END AS first_side
+  FROM live_rows),
+live_feat AS (
+  SELECT game_id, shot_idx, period, event_type, team_id, x, y, zone_code, situation_code,
+         CASE WHEN event_type = 'GOAL' THEN 1 ELSE 0 END AS is_goal,
+         CASE WHEN situation_code IS NULL OR situation_code = '' THEN 0
+              WHEN team_id IS NOT DISTINCT FROM away_team_id THEN
+                   CASE WHEN substr(situation_code, 4, 1) NOT IN ('', '1') THEN 1 ELSE 0 END
+              ELSE CASE WHEN substr(situation_code, 1, 1) NOT IN ('', '1') THEN 1 ELSE 0 END
+              END AS empty_net,
+         CASE WHEN zone_code = 'N' THEN first_side ELSE zone_side END AS rink_side,
+         zone_side
+  FROM zoned),
+live_geo AS (
+  SELECT *, CASE WHEN rink_side = 'left' THEN 89.0 ELSE -89.0 END AS net_x FROM live_feat),
+live_final AS (
+  SELECT game_id, shot_idx, period, event_type, team_id, x, y, zone_code, situation_code,
+         is_goal, empty_net, rink_side,
+         sqrt((x - net_x) * (x - net_x) + y * y) AS distance,
+         CASE WHEN sqrt((x - net_x) * (x - net_x) + y * y) > 0
+              THEN degrees(acos(least(abs(net_x - x) / sqrt((x - net_x) * (x - net_x) + y * y),
+                                      1.0))) END AS angle,
+         zone_side
+  FROM live_geo)"""
+
+QUERIES: dict[str, str] = {
+    "read_archive_games": "WITH " + KEPT + """
+SELECT gamePk AS game_id, source_file,
+       try_strptime(gameData.datetime.dateTime, '%Y-%m-%dT%H:%M:%SZ') AS start_ts,
+       try_strptime(gameData.datetime.endDateTime, '%Y-%m-%dT%H:%M:%SZ') AS end_ts,
+       coalesce(len(liveData.plays.allPlays), 0) AS n_plays
+FROM kept""",
+    "season_and_type": "WITH " + KEPT + """
+SELECT gamePk AS game_id, substr(CAST(gamePk AS VARCHAR), 1, 4) AS season,
+       substr(CAST(gamePk AS VARCHAR), 5, 2) AS game_type FROM kept""",
+    "season_split": "WITH " + KEPT + """
+SELECT game_id, split FROM (
+  SELECT gamePk AS game_id,
+         CASE WHEN substr(CAST(gamePk AS VARCHAR), 1, 4) IN ('2015', '2016', '2017', '2018')
+                   AND substr(CAST(gamePk AS VARCHAR), 5, 2) = '02' THEN 'train'
+              WHEN substr(CAST(gamePk AS VARCHAR), 1, 4) = '2019' THEN 'test' END AS split
+  FROM kept) WHERE split IS NOT NULL""",
+    "game_duration": "WITH " + KEPT + """,
+t AS (SELECT gamePk AS game_id, gameData.datetime.dateTime AS s, gameData.datetime.endDateTime AS e
+      FROM kept)
+SELECT game_id,
+       CASE WHEN try_strptime(s, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL
+                 AND try_strptime(e, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL THEN
+            CAST((CAST(substr(e, 1, 10) AS DATE) - CAST(substr(s, 1, 10) AS DATE)) * 86400
+                 + (CAST(substr(e, 12, 2) AS INTEGER) - CAST(substr(s, 12, 2) AS INTEGER)) * 60
+                 + (CAST(substr(e, 15, 2) AS INTEGER) - CAST(substr(s, 15, 2) AS INTEGER))
+                 AS BIGINT) END AS game_seconds,
+       CAST(epoch(try_strptime(e, '%Y-%m-%dT%H:%M:%SZ'))
+            - epoch(try_strptime(s, '%Y-%m-%dT%H:%M:%SZ')) AS BIGINT) AS duration_s
+FROM t""",
+    "read_side_table": "WITH " + SIDES + """
+SELECT game_id, team_name, norm_x, period_1_side, CAST(n_lines AS BIGINT) AS n_lines FROM sides""",
+    "archive_plays": "WITH " + PLAYS + """
+SELECT game_id, event_idx, period, clock_s, event_type, team_id, team_name, team_tri, x, y,
+       empty_net_raw, penalty_minutes, secondary_type FROM plays""",
+    "goal_flag": "WITH " + PLAYS + """
+SELECT game_id, event_idx, CASE WHEN event_type = 'GOAL' THEN 1 ELSE 0 END AS is_goal FROM plays""",
+    "empty_net_flag": "WITH " + PLAYS + """
+SELECT game_id, event_idx, CASE WHEN empty_net_raw THEN 1 ELSE 0 END AS empty_net FROM plays""",
+    "side_from_table": "WITH " + TIDY + """
+SELECT game_id, event_idx, rink_side FROM tidy""",
+    "shot_distance": "WITH " + TIDY + """
+SELECT game_id, event_idx, rink_side, distance FROM tidy""",
+    "shot_angle": "WITH " + TIDY + """
+SELECT game_id, event_idx, angle FROM tidy""",
+    "tidy_plays": "WITH " + TIDY + """
+SELECT game_id, event_idx, period, clock_s, event_type, team_id, team_name, x, y, is_goal,
+       empty_net, rink_side, distance, angle FROM tidy""",
+    "previous_event": "WITH " + PREVIOUS + """
+SELECT game_id, event_idx, last_event_type, last_x, last_y, last_clock_s, last_angle FROM seq""",
+    "time_from_last_event": "WITH " + PREVIOUS + """
+SELECT game_id, event_idx, time_from_last FROM seq""",
+    "dist_from_last_event": "WITH " + PREVIOUS + """
+SELECT game_id, event_idx, dist_from_last FROM seq""",
+    "rebound": "WITH " + PREVIOUS + """
+SELECT game_id, event_idx, rebound FROM seq""",
+    "change_in_angle": "WITH " + PREVIOUS + """
+SELECT game_id, event_idx, change_in_angle FROM seq""",
+    "event_speed": "WITH " + PREVIOUS + """
+SELECT game_id, event_idx, dist_from_last / (time_from_last + 1) AS speed FROM seq""",
+    "opposing_team": "WITH " + PLAYS + "," + PENALTIES + """
+SELECT DISTINCT pl.game_id, pl.team_id, o.opposing_team_id
+FROM plays pl JOIN opp o ON o.game_id = pl.game_id AND o.event_idx = pl.event_idx
+WHERE pl.team_id IS NOT NULL""",
+    "penalty_intervals": "WITH " + PLAYS + "," + PENALTIES + """
+SELECT game_id, event_idx, period, team_id, start_s, end_s FROM pens""",
+    "own_skaters": "WITH " + PLAYS + "," + PENALTIES + """
+SELECT game_id, event_idx, CAST(own_skaters AS INTEGER) AS own_skaters FROM penalty_features""",
+    "opposing_skaters": "WITH " + PLAYS + "," + PENALTIES + """
+SELECT game_id, event_idx, CAST(opp_skaters AS INTEGER) AS opp_skaters FROM penalty_features""",
+    "active_penalty_start": "WITH " + PLAYS + "," + PENALTIES + """
+SELECT game_id, event_idx, active_penalty_start FROM penalty_features""",
+    "powerplay_elapsed": "WITH " + PLAYS + "," + PENALTIES + """
+SELECT game_id, event_idx, CAST(powerplay_elapsed AS INTEGER) AS powerplay_elapsed
+FROM penalty_features""",
+    "farthest_goals": "WITH " + TIDY + """
+SELECT game_id, event_idx, distance, x, y, rink_side FROM tidy
+WHERE is_goal = 1 AND empty_net = 0 AND distance IS NOT NULL
+ORDER BY distance DESC, game_id, event_idx LIMIT 10""",
+    "schedule_game_ids": """
+WITH d AS (SELECT season, unnest(dates) AS d FROM league_schedules),
+g AS (SELECT season, d.date AS date, unnest(d.games) AS g FROM d)
+SELECT season, date, g.gamePk AS game_id FROM g""",
+    "schedule_period_sides": """
+WITH d AS (SELECT unnest(dates) AS d FROM league_schedules),
+g AS (SELECT unnest(d.games) AS g FROM d),
+p AS (SELECT g.gamePk AS game_id, g.teams.home.team.name AS home_name,
+             g.teams.away.team.name AS away_name,
+             unnest(CASE WHEN len(g.linescore.periods) > 0 THEN g.linescore.periods
+                         ELSE [NULL] END) AS p
+      FROM g)
+SELECT game_id, p.num AS period, home_name, away_name,
+       coalesce(p.home.rinkSide, 'N/A') AS home_side, coalesce(p.away.rinkSide, 'N/A') AS away_side
+FROM p""",
+    "season_game_ids": """
+WITH c AS (SELECT season, unnest(games) AS g FROM club_schedules
+           WHERE team_abbr IN (SELECT triCode FROM teams))
+SELECT DISTINCT season, g.id AS game_id FROM c WHERE g.id IS NOT NULL""",
+    "pending_games": """
+WITH d AS (SELECT unnest(dates) AS d FROM league_schedules),
+g AS (SELECT unnest(d.games) AS g FROM d)
+SELECT DISTINCT g.gamePk AS game_id FROM g
+WHERE g.gamePk IS NOT NULL AND g.gamePk NOT IN (
+  SELECT gamePk FROM archive_games WHERE source_file LIKE '%.json' AND gamePk IS NOT NULL)""",
+    "read_live_snapshots": """
+SELECT DISTINCT id AS game_id, snapshot_ts, received_ts, period, gameState AS game_state,
+       homeTeam.id AS home_team_id, awayTeam.id AS away_team_id,
+       coalesce(len(plays), 0) AS n_plays
+FROM (SELECT DISTINCT * FROM live_snapshots WHERE id IS NOT NULL)""",
+    "live_shot_features": "WITH " + LIVE + """
+SELECT game_id, shot_idx, period, event_type, team_id, x, y, zone_code, situation_code,
+       is_goal, empty_net, rink_side, distance, angle FROM live_final""",
+    "situation_empty_net": "WITH " + LIVE + """
+SELECT game_id, shot_idx, empty_net FROM live_final""",
+    "side_from_zone": "WITH " + LIVE + """
+SELECT game_id, shot_idx, zone_side AS rink_side FROM live_final""",
+    "neutral_zone_side": "WITH " + LIVE + """
+SELECT game_id, shot_idx, rink_side FROM live_final""",
+    "game_clock": "WITH " + LIVE + """
+SELECT id AS game_id, period, coalesce(plays[len(plays)].timeRemaining, 'N/A') AS time_remaining
+FROM latest""",
+    "latest_shot": "WITH " + LIVE + """
+SELECT id AS game_id, CAST(len(shots) AS BIGINT) AS n_shots,
+       CAST(len(shots) - 1 AS INTEGER) AS last_shot_idx,
+       CASE shots[len(shots)].typeDescKey WHEN 'shot-on-goal' THEN 'SHOT' WHEN 'goal' THEN 'GOAL'
+            ELSE 'MISSED_SHOT' END AS last_event_type,
+       shots[len(shots)].details.xCoord AS last_x, shots[len(shots)].details.yCoord AS last_y
+FROM shot_lists WHERE len(shots) > 0""",
+    "team_goal_totals": "WITH " + LIVE + """,
+t AS (SELECT game_id,
+             count(*) FILTER (WHERE team_id = home_team_id AND event_type = 'GOAL') AS home,
+             count(*) FILTER (WHERE team_id = away_team_id AND event_type = 'GOAL') AS away
+      FROM live_rows GROUP BY game_id)
+SELECT game_id, 'Home' AS label, CAST(home AS BIGINT) AS goals FROM t
+UNION ALL SELECT game_id, 'Away', CAST(away AS BIGINT) FROM t""",
+}
