@@ -32,7 +32,9 @@ def _running_totals(table: DataFrame, groups, ascending: bool, n_buckets: int =
     bucket = F.size(F.filter("_cuts", lambda c: c < F.col("score")))
     if not ascending:
         bucket = F.lit(n_buckets) - bucket
-    joined = table.join(F.broadcast(cuts), g) if g else table.crossJoin(F.broadcast(cuts))
+    # One row of cut points per group: a keyed broadcast join, or a scalar without groups.
+    joined = table.join(F.broadcast(cuts), g) if g else \
+        table.withColumn("_cuts", cuts.select("_cuts").scalar())
     bucketed = joined.withColumn("_bk", bucket).drop("_cuts")
     order = F.col("score").asc() if ascending else F.col("score").desc()
     inside = Window.partitionBy(*g, "_bk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

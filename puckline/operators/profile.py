@@ -2,8 +2,9 @@
 
 Histogram bins follow NumPy's rules: ``bins`` equal-width bins between the minimum and the
 maximum of the values, closed on the left, the last also on the right; a zero range is widened
-to +-0.5. The range is one partial aggregate (a single broadcast row), every value is binned in its
-own row, counts are partial aggregates, and the complete list of bins comes from a
+to +-0.5. The binned values (two narrow columns) are checkpointed once, so the pipeline that
+makes them runs once; the range is one partial aggregate over that copy, read as a scalar
+subquery, every value is binned in its own row, counts are partial aggregates, and the complete list of bins comes from a
 ``bins``-row range, so every bin appears and nothing is gathered on one task.
 """
 
@@ -13,20 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puckline.operators.archive import PLAYER_ROLES
+from puckline.session import materialize
 
 
-def _with_bounds(values: DataFrame, col: str, prefix: str = "") -> DataFrame:
-    """Attach the histogram range of ``col`` as columns ``{prefix}lo`` and ``{prefix}hi``.
+def histogram_range(values: DataFrame, col: str) -> Column:
+    """The histogram range of ``col`` as a ``struct<lo, hi>`` scalar subquery.
 
-    The range is one partial aggregate, a single row, broadcast to every task.
+    One partial aggregate, evaluated once; its value is inlined into every task, so binning
+    needs no join. A zero range is widened to +-0.5.
     """
     stats = values.where(F.col(col).isNotNull()).agg(
         F.min(col).cast("double").alias("_lo"), F.max(col).cast("double").alias("_hi"))
     same = F.col("_lo") == F.col("_hi")
-    bounds = stats.select(F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias(prefix + "lo"),
-                          F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias(prefix + "hi"))
-    # The bounds table has exactly one row.
-    return values.crossJoin(F.broadcast(bounds))
+    return stats.select(F.struct(
+        F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("lo"),
+        F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("hi")).alias("b")).scalar()
 
 
 def _edge(k: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -51,14 +53,12 @@ def with_bin_index(df: DataFrame, value: str, lo: str, hi: str, bins: int, out:
     return df.drop("_i0", "_i1")
 
 
-def _all_bins(bounded: DataFrame, bins: int) -> DataFrame:
-    """Every bin with its edges, from the one-row range."""
-    one = bounded.select("lo", "hi").limit(1)
-    spark = bounded.sparkSession
+def _all_bins(spark, bounds: Column, bins: int) -> DataFrame:
+    """Every bin with its edges, from the range scalar."""
     ids = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    return ids.crossJoin(F.broadcast(one)).select(
-        "bin", _edge(F.col("bin"), F.col("lo"), F.col("hi"), bins).alias("lo"),
-        _edge(F.col("bin") + 1, F.col("lo"), F.col("hi"), bins).alias("hi"))
+    lo, hi = bounds["lo"], bounds["hi"]
+    return ids.select("bin", _edge(F.col("bin"), lo, hi, bins).alias("lo"),
+                      _edge(F.col("bin") + 1, lo, hi, bins).alias("hi"))
 
 
 def split_histogram(values: DataFrame, col: str, condition: Column, names: tuple[str, str],
@@ -67,14 +67,15 @@ def split_histogram(values: DataFrame, col: str, condition: Column, names: tuple
 
     Both series share one set of bins over their joint range; empty bins give 0.
     """
-    rows = values.where(F.col(col).isNotNull()).select(
-        F.col(col).cast("double").alias("_v"), F.coalesce(condition, F.lit(False)).alias("_yes"))
-    bounded = _with_bounds(rows, "_v")
+    rows = materialize(values.where(F.col(col).isNotNull()).select(
+        F.col(col).cast("double").alias("_v"), F.coalesce(condition, F.lit(False)).alias("_yes")))
+    bounds = histogram_range(rows, "_v")
+    bounded = rows.withColumns({"lo": bounds["lo"], "hi": bounds["hi"]})
     binned = with_bin_index(bounded, "_v", "lo", "hi", bins, "bin")
     counts = binned.groupBy("bin").agg(
         F.count(F.when(F.col("_yes"), 1)).alias(names[0]),
         F.count(F.when(~F.col("_yes"), 1)).alias(names[1]))
-    edges = _all_bins(bounded, bins)
+    edges = _all_bins(values.sparkSession, bounds, bins)
     return (edges.join(counts, "bin", "left")
             .select("bin", "lo", "hi", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
                                          for n in names]))
@@ -107,9 +108,11 @@ def joint_histogram(values: DataFrame, x: str, y: str, x_bins: int = 10,
     Only rows where both values are present count; each axis is binned over its own range.
     """
     xb, yb = f"{_short(x)}_bin", f"{_short(y)}_bin"
-    both = values.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    bounded = _with_bounds(_with_bounds(both, "_x", "x_"), "_y", "y_")
+    both = materialize(values.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")))
+    xr, yr = histogram_range(both, "_x"), histogram_range(both, "_y")
+    bounded = both.withColumns({"x_lo": xr["lo"], "x_hi": xr["hi"],
+                                "y_lo": yr["lo"], "y_hi": yr["hi"]})
     binned = with_bin_index(bounded, "_x", "x_lo", "x_hi", x_bins, xb)
     binned = with_bin_index(binned, "_y", "y_lo", "y_hi", y_bins, yb)
     return (binned.groupingSets([[xb, yb], [xb], [yb]], xb, yb)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from puckline.functions import clock, flags
 from puckline.operators import archive, penalties, profile, schedule, sequence, sides
-from puckline.plans import pipelines
+from puckline.plans import feed_sql, pipelines
 from puckline.sources.tables import read_table
 
 
@@ -48,6 +48,25 @@ def train_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shots(spark, tables_dir).where(F.col("split") == "train")
 
 
+def shot_geometry(spark: SparkSession, tables_dir: str, opponent: bool = False) -> DataFrame:
+    """The rows of the shot table with their split, flags, side, distance and angle only.
+
+    Context features never add or drop rows, so jobs that need only geometry and the label
+    (profiles, model fits, scoring) take this plan, which has no play windows at all: plays
+    are scanned, joined to the side table at the game grain and filtered, with no exchange
+    of plays. ``opponent`` adds ``opposing_team_id``, taken over all plays of the game (one
+    window partitioned by game).
+    """
+    split_plays = pipelines.with_season_split(plays(spark, tables_dir))
+    if opponent:
+        split_plays = sequence.with_opposing_team(split_plays)
+    return pipelines.shots_only(pipelines.tidy_plays(split_plays, side_table(spark, tables_dir)))
+
+
+def train_shot_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_geometry(spark, tables_dir).where(F.col("split") == "train")
+
+
 # ---------------------------------------------------------------- reading
 
 def read_archive_games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +74,15 @@ def read_archive_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.game_summary(kept_games(spark, tables_dir))
 
 
+# What read_archive_games returns, in DuckDB SQL over the stored tables.
+READ_ARCHIVE_GAMES_SQL = "WITH " + feed_sql.KEPT + """
+SELECT gamePk AS game_id, source_file,
+       try_strptime(gameData.datetime.dateTime, '%Y-%m-%dT%H:%M:%SZ') AS start_ts,
+       try_strptime(gameData.datetime.endDateTime, '%Y-%m-%dT%H:%M:%SZ') AS end_ts,
+       coalesce(len(liveData.plays.allPlays), 0) AS n_plays
+FROM kept"""
+
+
 def archive_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Game files set aside: failed downloads and superseded copies, with the reason."""
     return archive.quarantined_files(read_table(spark, tables_dir, "archive_games"))
@@ -64,12 +92,23 @@ def read_side_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return side_table(spark, tables_dir)
 
 
+# What read_side_table returns, in DuckDB SQL over the stored tables.
+READ_SIDE_TABLE_SQL = "WITH " + feed_sql.SIDES + """
+SELECT game_id, team_name, norm_x, period_1_side, CAST(n_lines AS BIGINT) AS n_lines FROM sides"""
+
+
 def archive_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plays(spark, tables_dir).select(
         "game_id", "event_idx", "period", "clock_s", "event_type", "team_id", "team_name",
         "team_tri", "x", "y", "empty_net_raw", "penalty_minutes", "secondary_type")
 
 
+# What archive_plays returns, in DuckDB SQL over the stored tables.
+ARCHIVE_PLAYS_SQL = "WITH " + feed_sql.PLAYS + """
+SELECT game_id, event_idx, period, clock_s, event_type, team_id, team_name, team_tri, x, y,
+       empty_net_raw, penalty_minutes, secondary_type FROM plays"""
+
+
 def flatten_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every nested field of the archive table as an underscore-joined column."""
     from puckline.operators.flatten import flatten_structs as flatten
@@ -97,11 +136,27 @@ def season_and_type(spark: SparkSession, tables_dir: str) -> DataFrame:
                         clock.game_type_of(F.col("game_id")).alias("game_type"))
 
 
+# What season_and_type returns, in DuckDB SQL over the stored tables.
+SEASON_AND_TYPE_SQL = "WITH " + feed_sql.KEPT + """
+SELECT gamePk AS game_id, substr(CAST(gamePk AS VARCHAR), 1, 4) AS season,
+       substr(CAST(gamePk AS VARCHAR), 5, 2) AS game_type FROM kept"""
+
+
 def season_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     games = kept_games(spark, tables_dir).select(F.col("gamePk").alias("game_id"))
     return pipelines.with_season_split(games).select("game_id", "split")
 
 
+# What season_split returns, in DuckDB SQL over the stored tables.
+SEASON_SPLIT_SQL = "WITH " + feed_sql.KEPT + """
+SELECT game_id, split FROM (
+  SELECT gamePk AS game_id,
+         CASE WHEN substr(CAST(gamePk AS VARCHAR), 1, 4) IN ('2015', '2016', '2017', '2018')
+                   AND substr(CAST(gamePk AS VARCHAR), 5, 2) = '02' THEN 'train'
+              WHEN substr(CAST(gamePk AS VARCHAR), 1, 4) = '2019' THEN 'test' END AS split
+  FROM kept) WHERE split IS NOT NULL"""
+
+
 def game_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     games = kept_games(spark, tables_dir).select(
         F.col("gamePk").alias("game_id"),
@@ -110,21 +165,52 @@ def game_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipelines.with_game_times(games).select("game_id", "game_seconds", "duration_s")
 
 
+# What game_duration returns, in DuckDB SQL over the stored tables.
+GAME_DURATION_SQL = "WITH " + feed_sql.KEPT + """,
+t AS (SELECT gamePk AS game_id, gameData.datetime.dateTime AS s, gameData.datetime.endDateTime AS e
+      FROM kept)
+SELECT game_id,
+       CASE WHEN try_strptime(s, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL
+                 AND try_strptime(e, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL THEN
+            CAST((CAST(substr(e, 1, 10) AS DATE) - CAST(substr(s, 1, 10) AS DATE)) * 86400
+                 + (CAST(substr(e, 12, 2) AS INTEGER) - CAST(substr(s, 12, 2) AS INTEGER)) * 60
+                 + (CAST(substr(e, 15, 2) AS INTEGER) - CAST(substr(s, 15, 2) AS INTEGER))
+                 AS BIGINT) END AS game_seconds,
+       CAST(epoch(try_strptime(e, '%Y-%m-%dT%H:%M:%SZ'))
+            - epoch(try_strptime(s, '%Y-%m-%dT%H:%M:%SZ')) AS BIGINT) AS duration_s
+FROM t"""
+
+
 def goal_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plays(spark, tables_dir).select(
         "game_id", "event_idx", flags.goal_flag(F.col("event_type")).alias("is_goal"))
 
 
+# What goal_flag returns, in DuckDB SQL over the stored tables.
+GOAL_FLAG_SQL = "WITH " + feed_sql.PLAYS + """
+SELECT game_id, event_idx, CASE WHEN event_type = 'GOAL' THEN 1 ELSE 0 END AS is_goal FROM plays"""
+
+
 def empty_net_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plays(spark, tables_dir).select(
         "game_id", "event_idx", flags.empty_net_flag(F.col("empty_net_raw")).alias("empty_net"))
 
 
+# What empty_net_flag returns, in DuckDB SQL over the stored tables.
+EMPTY_NET_FLAG_SQL = "WITH " + feed_sql.PLAYS + """
+SELECT game_id, event_idx, CASE WHEN empty_net_raw THEN 1 ELSE 0 END AS empty_net FROM plays"""
+
+
 def side_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sides.side_from_table(plays(spark, tables_dir), side_table(spark, tables_dir)) \
         .select("game_id", "event_idx", "rink_side")
 
 
+# What side_from_table returns, in DuckDB SQL over the stored tables.
+SIDE_FROM_TABLE_SQL = "WITH " + feed_sql.TIDY + """
+SELECT game_id, event_idx, rink_side FROM tidy"""
+
+
 def side_from_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sides.side_from_schedule(plays(spark, tables_dir),
                                     read_table(spark, tables_dir, "league_schedules")) \
@@ -135,14 +221,30 @@ def shot_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tidy(spark, tables_dir).select("game_id", "event_idx", "rink_side", "distance")
 
 
+# What shot_distance returns, in DuckDB SQL over the stored tables.
+SHOT_DISTANCE_SQL = "WITH " + feed_sql.TIDY + """
+SELECT game_id, event_idx, rink_side, distance FROM tidy"""
+
+
 def shot_angle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tidy(spark, tables_dir).select("game_id", "event_idx", "angle")
 
 
+# What shot_angle returns, in DuckDB SQL over the stored tables.
+SHOT_ANGLE_SQL = "WITH " + feed_sql.TIDY + """
+SELECT game_id, event_idx, angle FROM tidy"""
+
+
 def tidy_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tidy(spark, tables_dir).select(*pipelines.TIDY_COLUMNS)
 
 
+# What tidy_plays returns, in DuckDB SQL over the stored tables.
+TIDY_PLAYS_SQL = "WITH " + feed_sql.TIDY + """
+SELECT game_id, event_idx, period, clock_s, event_type, team_id, team_name, x, y, is_goal,
+       empty_net, rink_side, distance, angle FROM tidy"""
+
+
 # ---------------------------------------------------------------- sequence and penalties
 
 def _previous(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,38 +257,80 @@ def previous_event(spark: SparkSession, tables_dir: str) -> DataFrame:
         "last_angle")
 
 
+# What previous_event returns, in DuckDB SQL over the stored tables.
+PREVIOUS_EVENT_SQL = "WITH " + feed_sql.PREVIOUS + """
+SELECT game_id, event_idx, last_event_type, last_x, last_y, last_clock_s, last_angle FROM seq"""
+
+
 def time_from_last_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.with_previous_event(plays(spark, tables_dir), angle_col=None) \
         .select("game_id", "event_idx", "time_from_last")
 
 
+# What time_from_last_event returns, in DuckDB SQL over the stored tables.
+TIME_FROM_LAST_EVENT_SQL = "WITH " + feed_sql.PREVIOUS + """
+SELECT game_id, event_idx, time_from_last FROM seq"""
+
+
 def dist_from_last_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.with_previous_event(plays(spark, tables_dir), angle_col=None) \
         .select("game_id", "event_idx", "dist_from_last")
 
 
+# What dist_from_last_event returns, in DuckDB SQL over the stored tables.
+DIST_FROM_LAST_EVENT_SQL = "WITH " + feed_sql.PREVIOUS + """
+SELECT game_id, event_idx, dist_from_last FROM seq"""
+
+
 def rebound(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.with_previous_event(plays(spark, tables_dir), angle_col=None) \
         .select("game_id", "event_idx", "rebound")
 
 
+# What rebound returns, in DuckDB SQL over the stored tables.
+REBOUND_SQL = "WITH " + feed_sql.PREVIOUS + """
+SELECT game_id, event_idx, rebound FROM seq"""
+
+
 def change_in_angle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _previous(spark, tables_dir).select("game_id", "event_idx", "change_in_angle")
 
 
+# What change_in_angle returns, in DuckDB SQL over the stored tables.
+CHANGE_IN_ANGLE_SQL = "WITH " + feed_sql.PREVIOUS + """
+SELECT game_id, event_idx, change_in_angle FROM seq"""
+
+
 def event_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.with_previous_event(plays(spark, tables_dir), angle_col=None) \
         .select("game_id", "event_idx", "speed")
 
 
+# What event_speed returns, in DuckDB SQL over the stored tables.
+EVENT_SPEED_SQL = "WITH " + feed_sql.PREVIOUS + """
+SELECT game_id, event_idx, dist_from_last / (time_from_last + 1) AS speed FROM seq"""
+
+
 def opposing_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.opposing_teams(plays(spark, tables_dir))
 
 
+# What opposing_team returns, in DuckDB SQL over the stored tables.
+OPPOSING_TEAM_SQL = "WITH " + feed_sql.PLAYS + "," + feed_sql.PENALTIES + """
+SELECT DISTINCT pl.game_id, pl.team_id, o.opposing_team_id
+FROM plays pl JOIN opp o ON o.game_id = pl.game_id AND o.event_idx = pl.event_idx
+WHERE pl.team_id IS NOT NULL"""
+
+
 def penalty_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return penalties.penalty_intervals(plays(spark, tables_dir))
 
 
+# What penalty_intervals returns, in DuckDB SQL over the stored tables.
+PENALTY_INTERVALS_SQL = "WITH " + feed_sql.PLAYS + "," + feed_sql.PENALTIES + """
+SELECT game_id, event_idx, period, team_id, start_s, end_s FROM pens"""
+
+
 def _penalty_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_game = pipelines.by_game(plays(spark, tables_dir))
     return penalties.with_penalty_features(sequence.with_opposing_team(by_game))
@@ -196,20 +340,41 @@ def own_skaters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _penalty_features(spark, tables_dir).select("game_id", "event_idx", "own_skaters")
 
 
+# What own_skaters returns, in DuckDB SQL over the stored tables.
+OWN_SKATERS_SQL = "WITH " + feed_sql.PLAYS + "," + feed_sql.PENALTIES + """
+SELECT game_id, event_idx, CAST(own_skaters AS INTEGER) AS own_skaters FROM penalty_features"""
+
+
 def opposing_skaters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _penalty_features(spark, tables_dir).select("game_id", "event_idx", "opp_skaters")
 
 
+# What opposing_skaters returns, in DuckDB SQL over the stored tables.
+OPPOSING_SKATERS_SQL = "WITH " + feed_sql.PLAYS + "," + feed_sql.PENALTIES + """
+SELECT game_id, event_idx, CAST(opp_skaters AS INTEGER) AS opp_skaters FROM penalty_features"""
+
+
 def active_penalty_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _penalty_features(spark, tables_dir).select("game_id", "event_idx",
                                                        "active_penalty_start")
 
 
+# What active_penalty_start returns, in DuckDB SQL over the stored tables.
+ACTIVE_PENALTY_START_SQL = "WITH " + feed_sql.PLAYS + "," + feed_sql.PENALTIES + """
+SELECT game_id, event_idx, active_penalty_start FROM penalty_features"""
+
+
 def powerplay_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _penalty_features(spark, tables_dir).select("game_id", "event_idx",
                                                        "powerplay_elapsed")
 
 
+# What powerplay_elapsed returns, in DuckDB SQL over the stored tables.
+POWERPLAY_ELAPSED_SQL = "WITH " + feed_sql.PLAYS + "," + feed_sql.PENALTIES + """
+SELECT game_id, event_idx, CAST(powerplay_elapsed AS INTEGER) AS powerplay_elapsed
+FROM penalty_features"""
+
+
 def context_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return context(spark, tables_dir).select(*pipelines.CONTEXT_COLUMNS)
 
@@ -226,7 +391,7 @@ def shot_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     from puckline.operators.models import complete_cases as complete
-    return complete(train_shots(spark, tables_dir)).select(
+    return complete(train_shot_geometry(spark, tables_dir)).select(
         "game_id", "event_idx", "distance", "angle", "is_goal")
 
 
@@ -246,20 +411,57 @@ def schedule_game_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule.schedule_game_ids(read_table(spark, tables_dir, "league_schedules"))
 
 
+# What schedule_game_ids returns, in DuckDB SQL over the stored tables.
+SCHEDULE_GAME_IDS_SQL = """
+WITH d AS (SELECT season, unnest(dates) AS d FROM league_schedules),
+g AS (SELECT season, d.date AS date, unnest(d.games) AS g FROM d)
+SELECT season, date, g.gamePk AS game_id FROM g"""
+
+
 def schedule_period_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sides.schedule_period_sides(read_table(spark, tables_dir, "league_schedules"))
 
 
+# What schedule_period_sides returns, in DuckDB SQL over the stored tables.
+SCHEDULE_PERIOD_SIDES_SQL = """
+WITH d AS (SELECT unnest(dates) AS d FROM league_schedules),
+g AS (SELECT unnest(d.games) AS g FROM d),
+p AS (SELECT g.gamePk AS game_id, g.teams.home.team.name AS home_name,
+             g.teams.away.team.name AS away_name,
+             unnest(CASE WHEN len(g.linescore.periods) > 0 THEN g.linescore.periods
+                         ELSE [NULL] END) AS p
+      FROM g)
+SELECT game_id, p.num AS period, home_name, away_name,
+       coalesce(p.home.rinkSide, 'N/A') AS home_side, coalesce(p.away.rinkSide, 'N/A') AS away_side
+FROM p"""
+
+
 def season_game_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule.season_game_ids(read_table(spark, tables_dir, "club_schedules"),
                                     read_table(spark, tables_dir, "teams"))
 
 
+# What season_game_ids returns, in DuckDB SQL over the stored tables.
+SEASON_GAME_IDS_SQL = """
+WITH c AS (SELECT season, unnest(games) AS g FROM club_schedules
+           WHERE team_abbr IN (SELECT triCode FROM teams))
+SELECT DISTINCT season, g.id AS game_id FROM c WHERE g.id IS NOT NULL"""
+
+
 def pending_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule.pending_games(read_table(spark, tables_dir, "league_schedules"),
                                   read_table(spark, tables_dir, "archive_games"))
 
 
+# What pending_games returns, in DuckDB SQL over the stored tables.
+PENDING_GAMES_SQL = """
+WITH d AS (SELECT unnest(dates) AS d FROM league_schedules),
+g AS (SELECT unnest(d.games) AS g FROM d)
+SELECT DISTINCT g.gamePk AS game_id FROM g
+WHERE g.gamePk IS NOT NULL AND g.gamePk NOT IN (
+  SELECT gamePk FROM archive_games WHERE source_file LIKE '%.json' AND gamePk IS NOT NULL)"""
+
+
 # ---------------------------------------------------------------- sides inferred from shots
 
 def inferred_side_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,28 +489,35 @@ def goal_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles of the train shots
 
 def distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.split_histogram(train_shots(spark, tables_dir), "distance",
+    return profile.split_histogram(train_shot_geometry(spark, tables_dir), "distance",
                                    F.col("is_goal") == 1, ("goals", "non_goals"))
 
 
 def angle_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.split_histogram(train_shots(spark, tables_dir), "angle",
+    return profile.split_histogram(train_shot_geometry(spark, tables_dir), "angle",
                                    F.col("is_goal") == 1, ("goals", "non_goals"))
 
 
 def empty_net_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    goals = train_shots(spark, tables_dir).where(F.col("is_goal") == 1)
+    goals = train_shot_geometry(spark, tables_dir).where(F.col("is_goal") == 1)
     return profile.split_histogram(goals, "distance", F.col("empty_net") == 1,
                                    ("empty_net_goals", "guarded_goals"))
 
 
 def distance_angle_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.joint_histogram(train_shots(spark, tables_dir), "distance", "angle")
+    return profile.joint_histogram(train_shot_geometry(spark, tables_dir), "distance", "angle")
 
 
 def goal_rate_by_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.goal_rate_by_bin(train_shots(spark, tables_dir), ("distance", "angle"))
+    return profile.goal_rate_by_bin(train_shot_geometry(spark, tables_dir), ("distance", "angle"))
 
 
 def farthest_goals(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return profile.farthest_goals(tidy(spark, tables_dir), k)
+
+
+# What farthest_goals returns, in DuckDB SQL over the stored tables.
+FARTHEST_GOALS_SQL = "WITH " + feed_sql.TIDY + """
+SELECT game_id, event_idx, distance, x, y, rink_side FROM tidy
+WHERE is_goal = 1 AND empty_net = 0 AND distance IS NOT NULL
+ORDER BY distance DESC, game_id, event_idx LIMIT 10"""

@@ -1,7 +1,9 @@
-"""What the deterministic queries return, stated in DuckDB SQL over the stored tables as views.
+"""Shared DuckDB common table expressions over the stored tables (registered as views).
 
-These are independent statements of the same rules (row-by-row lookups and correlated
-subqueries instead of sweeps and partial aggregates), used to check the Spark jobs.
+The jobs' modules state what each deterministic job returns as a top-level ``*_SQL``
+constant built from these parts. They are independent statements of the same rules
+(row-by-row lookups and correlated subqueries instead of sweeps and partial aggregates),
+used by the tests to check the Spark jobs.
 """
 
 # Kept archive files: a .json name and a game id; per game the latest landing, then the
@@ -186,140 +188,3 @@ live_final AS (
                                       1.0))) END AS angle,
          zone_side
   FROM live_geo)"""
-
-QUERIES: dict[str, str] = {
-    "read_archive_games": "WITH " + KEPT + """
-SELECT gamePk AS game_id, source_file,
-       try_strptime(gameData.datetime.dateTime, '%Y-%m-%dT%H:%M:%SZ') AS start_ts,
-       try_strptime(gameData.datetime.endDateTime, '%Y-%m-%dT%H:%M:%SZ') AS end_ts,
-       coalesce(len(liveData.plays.allPlays), 0) AS n_plays
-FROM kept""",
-    "season_and_type": "WITH " + KEPT + """
-SELECT gamePk AS game_id, substr(CAST(gamePk AS VARCHAR), 1, 4) AS season,
-       substr(CAST(gamePk AS VARCHAR), 5, 2) AS game_type FROM kept""",
-    "season_split": "WITH " + KEPT + """
-SELECT game_id, split FROM (
-  SELECT gamePk AS game_id,
-         CASE WHEN substr(CAST(gamePk AS VARCHAR), 1, 4) IN ('2015', '2016', '2017', '2018')
-                   AND substr(CAST(gamePk AS VARCHAR), 5, 2) = '02' THEN 'train'
-              WHEN substr(CAST(gamePk AS VARCHAR), 1, 4) = '2019' THEN 'test' END AS split
-  FROM kept) WHERE split IS NOT NULL""",
-    "game_duration": "WITH " + KEPT + """,
-t AS (SELECT gamePk AS game_id, gameData.datetime.dateTime AS s, gameData.datetime.endDateTime AS e
-      FROM kept)
-SELECT game_id,
-       CASE WHEN try_strptime(s, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL
-                 AND try_strptime(e, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL THEN
-            CAST((CAST(substr(e, 1, 10) AS DATE) - CAST(substr(s, 1, 10) AS DATE)) * 86400
-                 + (CAST(substr(e, 12, 2) AS INTEGER) - CAST(substr(s, 12, 2) AS INTEGER)) * 60
-                 + (CAST(substr(e, 15, 2) AS INTEGER) - CAST(substr(s, 15, 2) AS INTEGER))
-                 AS BIGINT) END AS game_seconds,
-       CAST(epoch(try_strptime(e, '%Y-%m-%dT%H:%M:%SZ'))
-            - epoch(try_strptime(s, '%Y-%m-%dT%H:%M:%SZ')) AS BIGINT) AS duration_s
-FROM t""",
-    "read_side_table": "WITH " + SIDES + """
-SELECT game_id, team_name, norm_x, period_1_side, CAST(n_lines AS BIGINT) AS n_lines FROM sides""",
-    "archive_plays": "WITH " + PLAYS + """
-SELECT game_id, event_idx, period, clock_s, event_type, team_id, team_name, team_tri, x, y,
-       empty_net_raw, penalty_minutes, secondary_type FROM plays""",
-    "goal_flag": "WITH " + PLAYS + """
-SELECT game_id, event_idx, CASE WHEN event_type = 'GOAL' THEN 1 ELSE 0 END AS is_goal FROM plays""",
-    "empty_net_flag": "WITH " + PLAYS + """
-SELECT game_id, event_idx, CASE WHEN empty_net_raw THEN 1 ELSE 0 END AS empty_net FROM plays""",
-    "side_from_table": "WITH " + TIDY + """
-SELECT game_id, event_idx, rink_side FROM tidy""",
-    "shot_distance": "WITH " + TIDY + """
-SELECT game_id, event_idx, rink_side, distance FROM tidy""",
-    "shot_angle": "WITH " + TIDY + """
-SELECT game_id, event_idx, angle FROM tidy""",
-    "tidy_plays": "WITH " + TIDY + """
-SELECT game_id, event_idx, period, clock_s, event_type, team_id, team_name, x, y, is_goal,
-       empty_net, rink_side, distance, angle FROM tidy""",
-    "previous_event": "WITH " + PREVIOUS + """
-SELECT game_id, event_idx, last_event_type, last_x, last_y, last_clock_s, last_angle FROM seq""",
-    "time_from_last_event": "WITH " + PREVIOUS + """
-SELECT game_id, event_idx, time_from_last FROM seq""",
-    "dist_from_last_event": "WITH " + PREVIOUS + """
-SELECT game_id, event_idx, dist_from_last FROM seq""",
-    "rebound": "WITH " + PREVIOUS + """
-SELECT game_id, event_idx, rebound FROM seq""",
-    "change_in_angle": "WITH " + PREVIOUS + """
-SELECT game_id, event_idx, change_in_angle FROM seq""",
-    "event_speed": "WITH " + PREVIOUS + """
-SELECT game_id, event_idx, dist_from_last / (time_from_last + 1) AS speed FROM seq""",
-    "opposing_team": "WITH " + PLAYS + "," + PENALTIES + """
-SELECT DISTINCT pl.game_id, pl.team_id, o.opposing_team_id
-FROM plays pl JOIN opp o ON o.game_id = pl.game_id AND o.event_idx = pl.event_idx
-WHERE pl.team_id IS NOT NULL""",
-    "penalty_intervals": "WITH " + PLAYS + "," + PENALTIES + """
-SELECT game_id, event_idx, period, team_id, start_s, end_s FROM pens""",
-    "own_skaters": "WITH " + PLAYS + "," + PENALTIES + """
-SELECT game_id, event_idx, CAST(own_skaters AS INTEGER) AS own_skaters FROM penalty_features""",
-    "opposing_skaters": "WITH " + PLAYS + "," + PENALTIES + """
-SELECT game_id, event_idx, CAST(opp_skaters AS INTEGER) AS opp_skaters FROM penalty_features""",
-    "active_penalty_start": "WITH " + PLAYS + "," + PENALTIES + """
-SELECT game_id, event_idx, active_penalty_start FROM penalty_features""",
-    "powerplay_elapsed": "WITH " + PLAYS + "," + PENALTIES + """
-SELECT game_id, event_idx, CAST(powerplay_elapsed AS INTEGER) AS powerplay_elapsed
-FROM penalty_features""",
-    "farthest_goals": "WITH " + TIDY + """
-SELECT game_id, event_idx, distance, x, y, rink_side FROM tidy
-WHERE is_goal = 1 AND empty_net = 0 AND distance IS NOT NULL
-ORDER BY distance DESC, game_id, event_idx LIMIT 10""",
-    "schedule_game_ids": """
-WITH d AS (SELECT season, unnest(dates) AS d FROM league_schedules),
-g AS (SELECT season, d.date AS date, unnest(d.games) AS g FROM d)
-SELECT season, date, g.gamePk AS game_id FROM g""",
-    "schedule_period_sides": """
-WITH d AS (SELECT unnest(dates) AS d FROM league_schedules),
-g AS (SELECT unnest(d.games) AS g FROM d),
-p AS (SELECT g.gamePk AS game_id, g.teams.home.team.name AS home_name,
-             g.teams.away.team.name AS away_name,
-             unnest(CASE WHEN len(g.linescore.periods) > 0 THEN g.linescore.periods
-                         ELSE [NULL] END) AS p
-      FROM g)
-SELECT game_id, p.num AS period, home_name, away_name,
-       coalesce(p.home.rinkSide, 'N/A') AS home_side, coalesce(p.away.rinkSide, 'N/A') AS away_side
-FROM p""",
-    "season_game_ids": """
-WITH c AS (SELECT season, unnest(games) AS g FROM club_schedules
-           WHERE team_abbr IN (SELECT triCode FROM teams))
-SELECT DISTINCT season, g.id AS game_id FROM c WHERE g.id IS NOT NULL""",
-    "pending_games": """
-WITH d AS (SELECT unnest(dates) AS d FROM league_schedules),
-g AS (SELECT unnest(d.games) AS g FROM d)
-SELECT DISTINCT g.gamePk AS game_id FROM g
-WHERE g.gamePk IS NOT NULL AND g.gamePk NOT IN (
-  SELECT gamePk FROM archive_games WHERE source_file LIKE '%.json' AND gamePk IS NOT NULL)""",
-    "read_live_snapshots": """
-SELECT DISTINCT id AS game_id, snapshot_ts, received_ts, period, gameState AS game_state,
-       homeTeam.id AS home_team_id, awayTeam.id AS away_team_id,
-       coalesce(len(plays), 0) AS n_plays
-FROM (SELECT DISTINCT * FROM live_snapshots WHERE id IS NOT NULL)""",
-    "live_shot_features": "WITH " + LIVE + """
-SELECT game_id, shot_idx, period, event_type, team_id, x, y, zone_code, situation_code,
-       is_goal, empty_net, rink_side, distance, angle FROM live_final""",
-    "situation_empty_net": "WITH " + LIVE + """
-SELECT game_id, shot_idx, empty_net FROM live_final""",
-    "side_from_zone": "WITH " + LIVE + """
-SELECT game_id, shot_idx, zone_side AS rink_side FROM live_final""",
-    "neutral_zone_side": "WITH " + LIVE + """
-SELECT game_id, shot_idx, rink_side FROM live_final""",
-    "game_clock": "WITH " + LIVE + """
-SELECT id AS game_id, period, coalesce(plays[len(plays)].timeRemaining, 'N/A') AS time_remaining
-FROM latest""",
-    "latest_shot": "WITH " + LIVE + """
-SELECT id AS game_id, CAST(len(shots) AS BIGINT) AS n_shots,
-       CAST(len(shots) - 1 AS INTEGER) AS last_shot_idx,
-       CASE shots[len(shots)].typeDescKey WHEN 'shot-on-goal' THEN 'SHOT' WHEN 'goal' THEN 'GOAL'
-            ELSE 'MISSED_SHOT' END AS last_event_type,
-       shots[len(shots)].details.xCoord AS last_x, shots[len(shots)].details.yCoord AS last_y
-FROM shot_lists WHERE len(shots) > 0""",
-    "team_goal_totals": "WITH " + LIVE + """,
-t AS (SELECT game_id,
-             count(*) FILTER (WHERE team_id = home_team_id AND event_type = 'GOAL') AS home,
-             count(*) FILTER (WHERE team_id = away_team_id AND event_type = 'GOAL') AS away
-      FROM live_rows GROUP BY game_id)
-SELECT game_id, 'Home' AS label, CAST(home AS BIGINT) AS goals FROM t
-UNION ALL SELECT game_id, 'Away', CAST(away AS BIGINT) FROM t""",
-}

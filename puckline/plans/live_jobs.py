@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puckline.operators import live, models, scoreboard
+from puckline.plans import feed_sql
 from puckline.session import run_dir
 from puckline.sources.tables import read_table, table_path
 from puckline.streaming import live_stream
@@ -33,6 +34,14 @@ def read_live_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.snapshot_summary(live.valid_snapshots(snapshots(spark, tables_dir)))
 
 
+# What read_live_snapshots returns, in DuckDB SQL over the stored tables.
+READ_LIVE_SNAPSHOTS_SQL = """
+SELECT DISTINCT id AS game_id, snapshot_ts, received_ts, period, gameState AS game_state,
+       homeTeam.id AS home_team_id, awayTeam.id AS away_team_id,
+       coalesce(len(plays), 0) AS n_plays
+FROM (SELECT DISTINCT * FROM live_snapshots WHERE id IS NOT NULL)"""
+
+
 def failed_live_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.failed_payloads(snapshots(spark, tables_dir))
 
@@ -46,31 +55,78 @@ def live_shot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_features(spark, tables_dir).select(*live.SHOT_FEATURE_COLUMNS)
 
 
+# What live_shot_features returns, in DuckDB SQL over the stored tables.
+LIVE_SHOT_FEATURES_SQL = "WITH " + feed_sql.LIVE + """
+SELECT game_id, shot_idx, period, event_type, team_id, x, y, zone_code, situation_code,
+       is_goal, empty_net, rink_side, distance, angle FROM live_final"""
+
+
 def situation_empty_net(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_features(spark, tables_dir).select("game_id", "shot_idx", "empty_net")
 
 
+# What situation_empty_net returns, in DuckDB SQL over the stored tables.
+SITUATION_EMPTY_NET_SQL = "WITH " + feed_sql.LIVE + """
+SELECT game_id, shot_idx, empty_net FROM live_final"""
+
+
 def side_from_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.with_shot_features(live.snapshot_shots(latest(spark, tables_dir)), fill="none") \
         .select("game_id", "shot_idx", "rink_side")
 
 
+# What side_from_zone returns, in DuckDB SQL over the stored tables.
+SIDE_FROM_ZONE_SQL = "WITH " + feed_sql.LIVE + """
+SELECT game_id, shot_idx, zone_side AS rink_side FROM live_final"""
+
+
 def neutral_zone_side(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_features(spark, tables_dir).select("game_id", "shot_idx", "rink_side")
 
 
+# What neutral_zone_side returns, in DuckDB SQL over the stored tables.
+NEUTRAL_ZONE_SIDE_SQL = "WITH " + feed_sql.LIVE + """
+SELECT game_id, shot_idx, rink_side FROM live_final"""
+
+
 def latest_shot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.latest_shot(latest(spark, tables_dir))
 
 
+# What latest_shot returns, in DuckDB SQL over the stored tables.
+LATEST_SHOT_SQL = "WITH " + feed_sql.LIVE + """
+SELECT id AS game_id, CAST(len(shots) AS BIGINT) AS n_shots,
+       CAST(len(shots) - 1 AS INTEGER) AS last_shot_idx,
+       CASE shots[len(shots)].typeDescKey WHEN 'shot-on-goal' THEN 'SHOT' WHEN 'goal' THEN 'GOAL'
+            ELSE 'MISSED_SHOT' END AS last_event_type,
+       shots[len(shots)].details.xCoord AS last_x, shots[len(shots)].details.yCoord AS last_y
+FROM shot_lists WHERE len(shots) > 0"""
+
+
 def game_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.game_clock(latest(spark, tables_dir))
 
 
+# What game_clock returns, in DuckDB SQL over the stored tables.
+GAME_CLOCK_SQL = "WITH " + feed_sql.LIVE + """
+SELECT id AS game_id, period, coalesce(plays[len(plays)].timeRemaining, 'N/A') AS time_remaining
+FROM latest"""
+
+
 def team_goal_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoreboard.team_goal_totals(live.snapshot_shots(latest(spark, tables_dir)))
 
 
+# What team_goal_totals returns, in DuckDB SQL over the stored tables.
+TEAM_GOAL_TOTALS_SQL = "WITH " + feed_sql.LIVE + """,
+t AS (SELECT game_id,
+             count(*) FILTER (WHERE team_id = home_team_id AND event_type = 'GOAL') AS home,
+             count(*) FILTER (WHERE team_id = away_team_id AND event_type = 'GOAL') AS away
+      FROM live_rows GROUP BY game_id)
+SELECT game_id, 'Home' AS label, CAST(home AS BIGINT) AS goals FROM t
+UNION ALL SELECT game_id, 'Away', CAST(away AS BIGINT) FROM t"""
+
+
 def first_seen_scored(spark: SparkSession, tables_dir: str,
                       model_name: str = models.DEFAULT_MODEL) -> DataFrame:
     """Batch form of the scored-shot stream: first-seen version of every shot, scored."""

@@ -17,7 +17,7 @@ SEED = 42
 
 def modelling_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train-split shots with distance, angle and label present."""
-    return models.complete_cases(archive_jobs.train_shots(spark, tables_dir))
+    return models.complete_cases(archive_jobs.train_shot_geometry(spark, tables_dir))
 
 
 def split_rows(spark: SparkSession, tables_dir: str, seed: int = SEED,
@@ -42,7 +42,7 @@ def score_by_model_name(spark: SparkSession, tables_dir: str,
                         model_name: str = models.DEFAULT_MODEL) -> DataFrame:
     """Shot-table rows scored with the stored model ``model_name``; unknown names fail."""
     model = models.choose_model(stored(spark, tables_dir), model_name)
-    shots = archive_jobs.shots(spark, tables_dir)
+    shots = archive_jobs.shot_geometry(spark, tables_dir)
     return models.score(shots, model, model_name).select(
         "game_id", "event_idx", "model_name", "goal_prob", "p_no_goal", "predicted")
 
@@ -50,7 +50,7 @@ def score_by_model_name(spark: SparkSession, tables_dir: str,
 def score_shots(spark: SparkSession, tables_dir: str,
                 model_name: str = models.DEFAULT_MODEL) -> DataFrame:
     model = models.choose_model(stored(spark, tables_dir), model_name)
-    scored = models.score(archive_jobs.shots(spark, tables_dir), model, prob_col="p_goal")
+    scored = models.score(archive_jobs.shot_geometry(spark, tables_dir), model, prob_col="p_goal")
     return scored.select("game_id", "event_idx", "p_goal", "p_no_goal", "predicted")
 
 
@@ -194,7 +194,7 @@ def team_season_xg(spark: SparkSession, tables_dir: str,
     aggregation keyed by (season, club), so there is no join.
     """
     model = models.choose_model(stored(spark, tables_dir), model_name)
-    scored = models.score(archive_jobs.shots(spark, tables_dir), model)
+    scored = models.score(archive_jobs.shot_geometry(spark, tables_dir, opponent=True), model)
     sides_of_shot = F.explode(F.array(
         F.struct(F.col("team_id").alias("club"), F.lit(True).alias("is_for")),
         F.struct(F.col("opposing_team_id").alias("club"), F.lit(False).alias("is_for"))))
@@ -223,7 +223,7 @@ def refit_on_new_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     (regular-season games, distance, angle and label present), then evaluate the refit and
     the served coefficients on season s + 1. One row per (season, model).
     """
-    shots = archive_jobs.shots(spark, tables_dir)
+    shots = archive_jobs.shot_geometry(spark, tables_dir)
     rows = models.complete_cases(shots).select("season", "game_type", "game_id", "event_idx",
                                               "distance", "angle", "is_goal").cache()
     seasons = sorted(r.season for r in rows.select("season").distinct().collect())
