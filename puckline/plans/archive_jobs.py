@@ -384,6 +384,11 @@ def shots_only(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                                    "event_type")
 
 
+# What shots_only returns, in DuckDB SQL over the stored tables.
+SHOTS_ONLY_SQL = "WITH " + feed_sql.PLAYS + """
+SELECT game_id, event_idx, event_type FROM plays WHERE event_type IN ('SHOT', 'GOAL')"""
+
+
 def shot_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shot table of both splits (the written job is ``shot_dataset_job``)."""
     return shots(spark, tables_dir)
@@ -395,6 +400,12 @@ def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
         "game_id", "event_idx", "distance", "angle", "is_goal")
 
 
+# What complete_cases returns, in DuckDB SQL over the stored tables.
+COMPLETE_CASES_SQL = "WITH " + feed_sql.SHOTS + """
+SELECT game_id, event_idx, distance, angle, is_goal FROM train_shots
+WHERE distance IS NOT NULL AND angle IS NOT NULL AND is_goal IS NOT NULL"""
+
+
 def export_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shot table with player roles, player names, links and descriptors dropped."""
     carry = ("players", "description", "team_link", "team_tri", "secondary_type")
@@ -486,6 +497,42 @@ def goal_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "distance", bins=8)
 
 
+# What goal_rate_by_distance returns, in DuckDB SQL over the stored tables.
+GOAL_RATE_BY_DISTANCE_SQL = ("WITH " + feed_sql.PLAYS + """,
+infer_rows AS (
+  SELECT * FROM plays WHERE event_type IN ('SHOT', 'GOAL')
+       AND substr(CAST(game_id AS VARCHAR), 1, 4) IN ('2015', '2016', '2017', '2018', '2019')),
+per_period AS (
+  SELECT game_id, period, team_name,
+         CASE WHEN period % 2 = 0 THEN -median(x) ELSE median(x) END AS mx
+  FROM infer_rows WHERE x IS NOT NULL GROUP BY game_id, period, team_name),
+norm AS (
+  SELECT c.game_id, c.team_name, n.norm_x
+  FROM (SELECT DISTINCT game_id, team_name FROM infer_rows WHERE team_name IS NOT NULL) c
+  LEFT JOIN (SELECT game_id, team_name, median(mx) AS norm_x FROM per_period
+             GROUP BY game_id, team_name) n
+    ON n.game_id = c.game_id AND n.team_name = c.team_name),
+inferred AS (
+  SELECT game_id, team_name,
+         CASE WHEN norm_x = min(norm_x) OVER (PARTITION BY game_id) THEN 'right' ELSE 'left' END
+           AS period_1_side
+  FROM norm),
+sided AS (
+  SELECT pl.*, CASE WHEN pl.period IS NULL THEN NULL
+                    WHEN pl.period % 2 = 1 THEN s.period_1_side
+                    WHEN s.period_1_side IS NULL THEN NULL
+                    WHEN s.period_1_side = 'left' THEN 'right' ELSE 'left' END AS rink_side
+  FROM plays pl LEFT JOIN inferred s ON s.game_id = pl.game_id AND s.team_name = pl.team_name
+  WHERE pl.event_type IN ('SHOT', 'GOAL')),
+dist AS (
+  SELECT CASE WHEN event_type = 'GOAL' THEN 1 ELSE 0 END AS is_goal,
+         sqrt((x - CASE WHEN rink_side = 'left' THEN 89.0 ELSE -89.0 END)
+              * (x - CASE WHEN rink_side = 'left' THEN 89.0 ELSE -89.0 END) + y * y) AS distance
+  FROM sided),""" + feed_sql.histogram("g", "dist", "distance", "is_goal = 1") + """
+SELECT bin, lo, hi, n_yes + n_no AS shots, n_yes AS goals,
+       CASE WHEN n_yes + n_no > 0 THEN n_yes / (n_yes + n_no) END AS goal_rate FROM gh""")
+
+
 # ---------------------------------------------------------------- profiles of the train shots
 
 def distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,17 +540,33 @@ def distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    F.col("is_goal") == 1, ("goals", "non_goals"))
 
 
+# What distance_histogram returns, in DuckDB SQL over the stored tables.
+DISTANCE_HISTOGRAM_SQL = ("WITH " + feed_sql.SHOTS + "," + feed_sql.histogram("d", "train_shots", "distance", "is_goal = 1") + """
+SELECT bin, lo, hi, n_yes AS goals, n_no AS non_goals FROM dh""")
+
+
 def angle_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.split_histogram(train_shot_geometry(spark, tables_dir), "angle",
                                    F.col("is_goal") == 1, ("goals", "non_goals"))
 
 
+# What angle_histogram returns, in DuckDB SQL over the stored tables.
+ANGLE_HISTOGRAM_SQL = ("WITH " + feed_sql.SHOTS + "," + feed_sql.histogram("a", "train_shots", "angle", "is_goal = 1") + """
+SELECT bin, lo, hi, n_yes AS goals, n_no AS non_goals FROM ah""")
+
+
 def empty_net_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     goals = train_shot_geometry(spark, tables_dir).where(F.col("is_goal") == 1)
     return profile.split_histogram(goals, "distance", F.col("empty_net") == 1,
                                    ("empty_net_goals", "guarded_goals"))
 
 
+# What empty_net_histogram returns, in DuckDB SQL over the stored tables.
+EMPTY_NET_HISTOGRAM_SQL = ("WITH " + feed_sql.SHOTS + """,
+goals AS (SELECT * FROM train_shots WHERE is_goal = 1),""" + feed_sql.histogram("e", "goals", "distance", "empty_net = 1") + """
+SELECT bin, lo, hi, n_yes AS empty_net_goals, n_no AS guarded_goals FROM eh""")
+
+
 def distance_angle_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.joint_histogram(train_shot_geometry(spark, tables_dir), "distance", "angle")
 
@@ -512,6 +575,17 @@ def goal_rate_by_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.goal_rate_by_bin(train_shot_geometry(spark, tables_dir), ("distance", "angle"))
 
 
+# What goal_rate_by_bin returns, in DuckDB SQL over the stored tables.
+GOAL_RATE_BY_BIN_SQL = ("WITH " + feed_sql.SHOTS + ","
+                    + feed_sql.histogram("d", "train_shots", "distance", "is_goal = 1") + ","
+                    + feed_sql.histogram("a", "train_shots", "angle", "is_goal = 1") + """
+SELECT 'distance' AS feature, bin, n_yes + n_no AS shots,
+       CASE WHEN n_yes + n_no > 0 THEN n_yes / (n_yes + n_no) END AS goal_rate FROM dh
+UNION ALL
+SELECT 'angle', bin, n_yes + n_no,
+       CASE WHEN n_yes + n_no > 0 THEN n_yes / (n_yes + n_no) END FROM ah""")
+
+
 def farthest_goals(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return profile.farthest_goals(tidy(spark, tables_dir), k)
 

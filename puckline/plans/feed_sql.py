@@ -188,3 +188,59 @@ live_final AS (
                                       1.0))) END AS angle,
          zone_side
   FROM live_geo)"""
+
+# Shot and goal rows of the train and test games, with season, game type and split.
+SHOTS = TIDY + """,
+shot_rows AS (
+  SELECT *, substr(CAST(game_id AS VARCHAR), 1, 4) AS season,
+         substr(CAST(game_id AS VARCHAR), 5, 2) AS game_type
+  FROM tidy WHERE event_type IN ('SHOT', 'GOAL')),
+split_shots AS (
+  SELECT * FROM (
+    SELECT *, CASE WHEN season IN ('2015', '2016', '2017', '2018') AND game_type = '02'
+                   THEN 'train'
+                   WHEN season = '2019' THEN 'test' END AS split
+    FROM shot_rows) WHERE split IS NOT NULL),
+train_shots AS (SELECT * FROM split_shots WHERE split = 'train')"""
+
+
+def scored_shots(source: str, model_name: str = "simple_both") -> str:
+    """CTEs ``model`` and ``scored``: rows of ``source`` with ``p_goal`` under a stored model.
+
+    The model's inputs are named in its ``features`` list (at most two: distance, angle).
+    """
+    def value(i):
+        return (f"CASE m.features[{i}] WHEN 'distance' THEN s.distance "
+                f"WHEN 'angle' THEN s.angle END")
+    z = (f"m.intercept + m.weights[1] * {value(1)} + "
+         f"CASE WHEN len(m.features) > 1 THEN m.weights[2] * {value(2)} ELSE 0 END")
+    return f"""
+model AS (SELECT intercept, features, weights FROM goal_models
+          WHERE model_name = '{model_name}'),
+scored AS (SELECT s.*, 1.0 / (1.0 + exp(-({z}))) AS p_goal FROM {source} s, model m)"""
+
+
+def histogram(prefix: str, source: str, value: str, condition: str, bins: int = 8) -> str:
+    """CTEs ending in ``{prefix}h(bin, lo, hi, n_yes, n_no)``: counts per equal-width bin.
+
+    Bins span the minimum to the maximum of the non-NULL values (a zero range widened to
+    +-0.5). A value's bin is the number of inner edges at or below it, so bins are closed on
+    the left and the last also on the right. Every bin appears.
+    """
+    p = prefix
+    return f"""
+{p}v AS (SELECT CAST({value} AS DOUBLE) AS v, coalesce({condition}, false) AS yes
+         FROM {source} WHERE {value} IS NOT NULL),
+{p}r AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+                CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM {p}v),
+{p}b AS (SELECT (SELECT count(*) FROM range(1, {bins}) e(k)
+                 WHERE k * ((r.hi - r.lo) / {bins}) + r.lo <= x.v) AS bin, x.yes
+         FROM {p}v x, {p}r r),
+{p}e AS (SELECT CAST(b AS INTEGER) AS bin, b * ((hi - lo) / {bins}) + lo AS lo,
+                CASE WHEN b + 1 >= {bins} THEN hi ELSE (b + 1) * ((hi - lo) / {bins}) + lo END
+                  AS hi
+         FROM {p}r, range({bins}) t(b)),
+{p}h AS (SELECT e.bin, e.lo, e.hi,
+                CAST(count(x.yes) FILTER (WHERE x.yes) AS BIGINT) AS n_yes,
+                CAST(count(x.yes) FILTER (WHERE NOT x.yes) AS BIGINT) AS n_no
+         FROM {p}e e LEFT JOIN {p}b x ON x.bin = e.bin GROUP BY e.bin, e.lo, e.hi)"""

@@ -51,6 +51,25 @@ def live_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(*live.LIVE_SHOT_COLUMNS)
 
 
+# What live_shots returns, in DuckDB SQL over the stored tables.
+LIVE_SHOTS_SQL = """
+WITH snaps AS (SELECT DISTINCT * FROM live_snapshots WHERE id IS NOT NULL),
+sl AS (SELECT *, list_filter(plays, lambda p: p.typeDescKey IN ('shot-on-goal', 'goal',
+                                                                'missed-shot')) AS shots
+       FROM snaps),
+li AS (SELECT *, unnest(generate_series(1, len(shots))) AS i FROM sl)
+SELECT id AS game_id, snapshot_ts, received_ts, CAST(i - 1 AS INTEGER) AS shot_idx, period,
+       CASE shots[i].typeDescKey WHEN 'shot-on-goal' THEN 'SHOT' WHEN 'goal' THEN 'GOAL'
+            ELSE 'MISSED_SHOT' END AS event_type,
+       shots[i].details.eventOwnerTeamId AS team_id, shots[i].details.xCoord AS x,
+       shots[i].details.yCoord AS y, shots[i].details.zoneCode AS zone_code,
+       shots[i].situationCode AS situation_code,
+       homeTeam.id AS home_team_id, homeTeam.name.default AS home_team_name,
+       homeTeam.abbrev AS home_abbrev, awayTeam.id AS away_team_id,
+       awayTeam.name.default AS away_team_name, awayTeam.abbrev AS away_abbrev
+FROM li"""
+
+
 def live_shot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_features(spark, tables_dir).select(*live.SHOT_FEATURE_COLUMNS)
 

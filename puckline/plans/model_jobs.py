@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puckline.operators import evaluation, models
-from puckline.plans import archive_jobs
+from puckline.plans import archive_jobs, feed_sql
 from puckline.session import run_dir
 from puckline.sources.tables import read_table
 
@@ -54,6 +54,13 @@ def score_shots(spark: SparkSession, tables_dir: str,
     return scored.select("game_id", "event_idx", "p_goal", "p_no_goal", "predicted")
 
 
+# What score_shots returns, in DuckDB SQL over the stored tables.
+SCORE_SHOTS_SQL = ("WITH " + feed_sql.SHOTS + "," + feed_sql.scored_shots("split_shots") + """
+SELECT game_id, event_idx, p_goal, 1.0 - p_goal AS p_no_goal,
+       CASE WHEN p_goal IS NULL THEN NULL WHEN p_goal > 0.5 THEN 1 ELSE 0 END AS predicted
+FROM scored""")
+
+
 def validation_scores(spark: SparkSession, tables_dir: str,
                       model_name: str = models.DEFAULT_MODEL) -> DataFrame:
     """Validation rows of the random split scored with a stored model."""
@@ -215,6 +222,27 @@ def team_season_xg(spark: SparkSession, tables_dir: str,
                  .alias("xg_against")))
 
 
+# What team_season_xg returns, in DuckDB SQL over the stored tables.
+TEAM_SEASON_XG_SQL = ("WITH " + feed_sql.SHOTS + "," + feed_sql.PENALTIES + """,
+with_opp AS (SELECT s.*, o.opposing_team_id FROM split_shots s
+             JOIN opp o ON o.game_id = s.game_id AND o.event_idx = s.event_idx),""" +
+                      feed_sql.scored_shots("with_opp") + """,
+sides_of_shot AS (
+  SELECT season, team_id AS club, true AS is_for, is_goal, p_goal FROM scored
+  WHERE team_id IS NOT NULL
+  UNION ALL
+  SELECT season, opposing_team_id, false, is_goal, p_goal FROM scored
+  WHERE opposing_team_id IS NOT NULL)
+SELECT season, club AS team_id,
+       CAST(count(*) FILTER (WHERE is_for) AS BIGINT) AS shots_for,
+       CAST(coalesce(sum(is_goal) FILTER (WHERE is_for), 0) AS BIGINT) AS goals_for,
+       coalesce(sum(p_goal) FILTER (WHERE is_for), 0.0) AS xg_for,
+       CAST(count(*) FILTER (WHERE NOT is_for) AS BIGINT) AS shots_against,
+       CAST(coalesce(sum(is_goal) FILTER (WHERE NOT is_for), 0) AS BIGINT) AS goals_against,
+       coalesce(sum(p_goal) FILTER (WHERE NOT is_for), 0.0) AS xg_against
+FROM sides_of_shot GROUP BY season, club""")
+
+
 def refit_on_new_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit the three goal models each time a season has landed, and compare them with the
     served models on the following season's shots.
