@@ -134,17 +134,17 @@ penalty_features AS (
   FROM plays pl JOIN opp o ON o.game_id = pl.game_id AND o.event_idx = pl.event_idx)"""
 
 # Live snapshots: failed payloads dropped, exact repeats once; each game's latest snapshot.
-LIVE = """
-snaps AS (SELECT DISTINCT * FROM live_snapshots WHERE id IS NOT NULL),
-latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_ts DESC,
-                                 received_ts DESC) AS rn
-    FROM snaps) WHERE rn = 1),
+def live_features(source: str) -> str:
+    """CTEs ending in ``live_final``: featured shots of every snapshot row of ``source``.
+
+    Zone sides, the neutral-zone fill from the snapshot's first shot, the empty-net flag from
+    the situation code, and distance and angle to the target net.
+    """
+    return """
 shot_lists AS (
   SELECT *, list_filter(plays, lambda p: p.typeDescKey IN ('shot-on-goal', 'goal', 'missed-shot'))
             AS shots
-  FROM latest),
+  FROM {source}),
 lidx AS (SELECT *, unnest(generate_series(1, len(shots))) AS i FROM shot_lists),
 live_rows AS (
   SELECT id AS game_id, CAST(i - 1 AS INTEGER) AS shot_idx, period,
@@ -154,6 +154,8 @@ live_rows AS (
          shots[i].details.xCoord AS x, shots[i].details.yCoord AS y,
          shots[i].details.zoneCode AS zone_code, shots[i].situationCode AS situation_code,
          homeTeam.id AS home_team_id, awayTeam.id AS away_team_id,
+         homeTeam.name.default AS home_team_name, awayTeam.name.default AS away_team_name,
+         snapshot_ts, received_ts,
          shots[1].details.zoneCode AS first_zone, shots[1].details.xCoord AS first_x
   FROM lidx),
 zoned AS (
@@ -175,7 +177,8 @@ live_feat AS (
               ELSE CASE WHEN substr(situation_code, 1, 1) NOT IN ('', '1') THEN 1 ELSE 0 END
               END AS empty_net,
          CASE WHEN zone_code = 'N' THEN first_side ELSE zone_side END AS rink_side,
-         zone_side
+         zone_side, home_team_id, away_team_id, home_team_name, away_team_name,
+         snapshot_ts, received_ts
   FROM zoned),
 live_geo AS (
   SELECT *, CASE WHEN rink_side = 'left' THEN 89.0 ELSE -89.0 END AS net_x FROM live_feat),
@@ -186,8 +189,30 @@ live_final AS (
          CASE WHEN sqrt((x - net_x) * (x - net_x) + y * y) > 0
               THEN degrees(acos(least(abs(net_x - x) / sqrt((x - net_x) * (x - net_x) + y * y),
                                       1.0))) END AS angle,
-         zone_side
-  FROM live_geo)"""
+         zone_side, home_team_id, away_team_id, home_team_name, away_team_name,
+         snapshot_ts, received_ts
+  FROM live_geo)""".format(source=source)
+
+
+# Snapshots with a game id (exact repeats once), each game's latest snapshot, and its shots.
+LIVE = """
+snaps AS (SELECT DISTINCT * FROM live_snapshots WHERE id IS NOT NULL),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_ts DESC,
+                                 received_ts DESC) AS rn
+    FROM snaps) WHERE rn = 1),""" + live_features("latest")
+
+# The first-seen version of every live shot: from the earliest snapshot, ties to the
+# earliest landing.
+FIRST_SEEN = """
+snaps AS (SELECT DISTINCT * FROM live_snapshots WHERE id IS NOT NULL),""" + \
+    live_features("snaps") + """,
+first_seen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id, shot_idx
+                                 ORDER BY snapshot_ts, received_ts) AS fs_rn
+    FROM live_final) WHERE fs_rn = 1)"""
 
 # Shot and goal rows of the train and test games, with season, game type and split.
 SHOTS = TIDY + """,
