@@ -204,7 +204,7 @@ latest AS (
     FROM snaps) WHERE rn = 1),""" + live_features("latest")
 
 # The first-seen version of every live shot: from the earliest snapshot, ties to the
-# earliest landing.
+# earliest landing; a snapshot without a poll time comes last.
 FIRST_SEEN = """
 snaps AS (SELECT DISTINCT * FROM live_snapshots WHERE id IS NOT NULL),""" + \
     live_features("snaps") + """,

@@ -157,10 +157,50 @@ def xg_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoreboard.xg_scoreboard(first_seen_scored(spark, tables_dir))
 
 
+# The first-seen shots scored with the stored simple_both model (NULL when an input is NULL).
+SCORED_FIRST_SEEN = "WITH " + feed_sql.FIRST_SEEN + """,
+model AS (SELECT intercept, features, weights FROM goal_models
+          WHERE model_name = 'simple_both'),
+scored AS (
+  SELECT *, 1.0 / (1.0 + exp(-((SELECT intercept FROM model)
+    + (SELECT weights[list_position(features, 'distance')] FROM model) * distance
+    + (SELECT weights[list_position(features, 'angle')] FROM model) * angle))) AS goal_prob
+  FROM first_seen)"""
+
+# What xg_scoreboard returns, in DuckDB SQL; rounding is half-to-even at two places.
+XG_SCOREBOARD_SQL = SCORED_FIRST_SEEN + """,
+totals AS (
+  SELECT game_id,
+         min(home_team_name) AS home_name, min(away_team_name) AS away_name,
+         count(*) FILTER (WHERE team_id = home_team_id AND event_type = 'GOAL') AS home_goals,
+         count(*) FILTER (WHERE team_id = away_team_id AND event_type = 'GOAL') AS away_goals,
+         coalesce(sum(goal_prob) FILTER (WHERE team_id = home_team_id), 0.0) AS home_xg,
+         coalesce(sum(goal_prob) FILTER (WHERE team_id = away_team_id), 0.0) AS away_xg
+  FROM scored GROUP BY game_id),
+board AS (
+  SELECT game_id, 'home' AS side, home_name AS team_name, home_goals AS goals,
+         round_even(home_xg * 100, 0) / 100 AS xg FROM totals
+  UNION ALL
+  SELECT game_id, 'away', away_name, away_goals, round_even(away_xg * 100, 0) / 100 FROM totals)
+SELECT game_id, side, team_name, CAST(goals AS BIGINT) AS goals, xg,
+       round_even((goals - xg) * 100, 0) / 100 AS diff
+FROM board"""
+
+
 def running_xg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoreboard.running_xg(first_seen_scored(spark, tables_dir))
 
 
+# What running_xg returns, in DuckDB SQL.
+RUNNING_XG_SQL = SCORED_FIRST_SEEN + """
+SELECT game_id, shot_idx, team_id,
+       CAST(count(*) FILTER (WHERE event_type = 'GOAL') OVER w AS BIGINT) AS cum_goals,
+       coalesce(sum(goal_prob) OVER w, 0.0) AS cum_xg
+FROM scored
+WINDOW w AS (PARTITION BY game_id, team_id ORDER BY shot_idx
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
 # ---------------------------------------------------------------- streaming jobs
 
 STREAM_SHOT_COLUMNS = ["game_id", "shot_idx", "period", "event_type", "team_id", "x", "y",
