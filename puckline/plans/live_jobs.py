@@ -225,12 +225,24 @@ def stream_shot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_to_table(spark, stream, "stream_shot_features").select(*STREAM_SHOT_COLUMNS)
 
 
+# What stream_shot_features ends with, in DuckDB SQL: every distinct snapshot's own shots.
+STREAM_SHOT_FEATURES_SQL = """WITH
+snaps AS (SELECT DISTINCT * FROM live_snapshots WHERE id IS NOT NULL),""" + \
+    feed_sql.live_features("snaps") + """
+SELECT """ + ", ".join(STREAM_SHOT_COLUMNS) + " FROM live_final"
+
+
 def stream_new_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps = live_stream.snapshot_stream(spark, table_path(tables_dir, "live_snapshots"))
     stream = live_stream.new_shot_stream(live_stream.featured_shots(snaps))
     return _run_to_table(spark, stream, "stream_new_shots").select(*NEW_SHOT_COLUMNS)
 
 
+# What stream_new_shots ends with, in DuckDB SQL.
+STREAM_NEW_SHOTS_SQL = "WITH " + feed_sql.FIRST_SEEN + """
+SELECT """ + ", ".join(NEW_SHOT_COLUMNS) + " FROM first_seen"
+
+
 def _live_scoring(spark: SparkSession, tables_dir: str):
     out = run_dir(spark, "live_scoring")
     return live_stream.run_live_scoring(spark, table_path(tables_dir, "live_snapshots"),
@@ -242,6 +254,11 @@ def stream_scored_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(scored_path).select(*NEW_SHOT_COLUMNS, "goal_prob")
 
 
+# What stream_scored_shots ends with, in DuckDB SQL.
+STREAM_SCORED_SHOTS_SQL = SCORED_FIRST_SEEN + """
+SELECT """ + ", ".join(NEW_SHOT_COLUMNS) + ", goal_prob FROM scored"
+
+
 def live_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole scoring job; returns the appended scored shots (the scoreboard is written
     beside them)."""
@@ -252,3 +269,7 @@ def stream_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, board_path = _live_scoring(spark, tables_dir)
     return live_stream.current_scoreboard(spark, board_path)
 
+
+# The scoreboard after the whole table has streamed equals the batch scoreboard.
+STREAM_SCOREBOARD_SQL = XG_SCOREBOARD_SQL
+
