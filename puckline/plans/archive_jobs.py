@@ -128,6 +128,14 @@ def pivot_player_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roles.select(*keep)
 
 
+# What pivot_player_roles returns, in DuckDB SQL: per role, the last listed player of it.
+PIVOT_PLAYER_ROLES_SQL = "WITH " + feed_sql.PLAYS + """
+SELECT game_id, event_idx, """ + ",\n       ".join(
+    f"list_filter(p.players, lambda q: q.playerType = '{role}')[-1].player.{field} AS {role}_{name}"
+    for role in archive.PLAYER_ROLES for field, name in (("id", "id"), ("fullName", "name"))) + """
+FROM raw"""
+
+
 # ---------------------------------------------------------------- per-play columns
 
 def season_and_type(spark: SparkSession, tables_dir: str) -> DataFrame:
