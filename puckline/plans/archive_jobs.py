@@ -225,6 +225,38 @@ def side_from_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("game_id", "event_idx", "home_away", "rink_side")
 
 
+# What side_from_schedule returns, in DuckDB SQL: per game the last listing (fetch time,
+# then date and game position) that has a line score.
+SIDE_FROM_SCHEDULE_SQL = "WITH " + feed_sql.PLAYS + """,
+fetched AS (SELECT fetched_ts, dates, unnest(generate_series(1, len(dates))) AS di
+            FROM league_schedules),
+listed AS (SELECT fetched_ts, di, dates[di].games AS games,
+                  unnest(generate_series(1, len(dates[di].games))) AS gi
+           FROM fetched),
+listings AS (
+  SELECT games[gi].gamePk AS game_id, fetched_ts, di, gi,
+         games[gi].teams.home.team.name AS home_name,
+         games[gi].teams.away.team.name AS away_name, games[gi].linescore.periods AS periods
+  FROM listed WHERE games[gi].linescore IS NOT NULL),
+picked AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id
+                                 ORDER BY fetched_ts DESC, di DESC, gi DESC) AS rn
+    FROM listings) WHERE rn = 1),
+labelled AS (
+  SELECT pl.game_id, pl.event_idx,
+         CASE WHEN pl.team_name = k.home_name THEN 'Home'
+              WHEN pl.team_name = k.away_name THEN 'Away' ELSE '' END AS home_away,
+         list_filter(k.periods, lambda q: q.num = pl.period)[1] AS per
+  FROM plays pl LEFT JOIN picked k ON k.game_id = pl.game_id)
+SELECT game_id, event_idx, home_away,
+       CASE WHEN per IS NULL THEN ''
+            WHEN home_away = 'Home' THEN coalesce(per.home.rinkSide, 'N/A')
+            WHEN home_away = 'Away' THEN coalesce(per.away.rinkSide, 'N/A')
+            ELSE '' END AS rink_side
+FROM labelled"""
+
+
 def shot_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tidy(spark, tables_dir).select("game_id", "event_idx", "rink_side", "distance")
 
