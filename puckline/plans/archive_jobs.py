@@ -637,6 +637,26 @@ def distance_angle_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.joint_histogram(train_shot_geometry(spark, tables_dir), "distance", "angle")
 
 
+# What distance_angle_histogram returns, in DuckDB SQL: ten equal-width bins per axis over
+# the shots with both values; a value's bin is the number of inner edges at or below it.
+DISTANCE_ANGLE_HISTOGRAM_SQL = "WITH " + feed_sql.SHOTS + """,
+both_v AS (SELECT CAST(distance AS DOUBLE) AS dv, CAST(angle AS DOUBLE) AS av FROM train_shots
+           WHERE distance IS NOT NULL AND angle IS NOT NULL),
+rng AS (SELECT CASE WHEN min(dv) = max(dv) THEN min(dv) - 0.5 ELSE min(dv) END AS dlo,
+               CASE WHEN min(dv) = max(dv) THEN max(dv) + 0.5 ELSE max(dv) END AS dhi,
+               CASE WHEN min(av) = max(av) THEN min(av) - 0.5 ELSE min(av) END AS alo,
+               CASE WHEN min(av) = max(av) THEN max(av) + 0.5 ELSE max(av) END AS ahi
+        FROM both_v),
+binned AS (
+  SELECT CAST((SELECT count(*) FROM range(1, 10) e(k)
+               WHERE k * ((r.dhi - r.dlo) / 10) + r.dlo <= b.dv) AS INTEGER) AS dist_bin,
+         CAST((SELECT count(*) FROM range(1, 10) e(k)
+               WHERE k * ((r.ahi - r.alo) / 10) + r.alo <= b.av) AS INTEGER) AS angle_bin
+  FROM both_v b, rng r)
+SELECT dist_bin, angle_bin, count(*) AS n FROM binned
+GROUP BY GROUPING SETS ((dist_bin, angle_bin), (dist_bin), (angle_bin))"""
+
+
 def goal_rate_by_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.goal_rate_by_bin(train_shot_geometry(spark, tables_dir), ("distance", "angle"))
 
