@@ -421,28 +421,8 @@ def context_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # What context_features returns, in DuckDB SQL: the tidy plays beside the game-time,
 # previous-event and penalty statements above, joined on the play.
-CONTEXT_FEATURES_SQL = "WITH " + feed_sql.PREVIOUS + "," + feed_sql.PENALTIES + """,
-timed AS (
-  SELECT *,
-         CASE WHEN try_strptime(start_txt, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL
-                   AND try_strptime(end_txt, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL THEN
-              CAST((CAST(substr(end_txt, 1, 10) AS DATE)
-                    - CAST(substr(start_txt, 1, 10) AS DATE)) * 86400
-                   + (CAST(substr(end_txt, 12, 2) AS INTEGER)
-                      - CAST(substr(start_txt, 12, 2) AS INTEGER)) * 60
-                   + (CAST(substr(end_txt, 15, 2) AS INTEGER)
-                      - CAST(substr(start_txt, 15, 2) AS INTEGER))
-                   AS BIGINT) END AS game_seconds,
-         CAST(epoch(try_strptime(end_txt, '%Y-%m-%dT%H:%M:%SZ'))
-              - epoch(try_strptime(start_txt, '%Y-%m-%dT%H:%M:%SZ')) AS BIGINT) AS duration_s
-  FROM seq)
-SELECT t.game_id, t.event_idx, t.period, t.clock_s, t.event_type, t.team_id, t.team_name,
-       t.x, t.y, t.is_goal, t.empty_net, t.rink_side, t.distance, t.angle,
-       t.game_seconds, t.duration_s, t.last_event_type, t.last_x, t.last_y, t.last_clock_s,
-       t.last_angle, t.time_from_last, t.dist_from_last, t.rebound, t.change_in_angle,
-       t.dist_from_last / (t.time_from_last + 1) AS speed, pf.opposing_team_id,
-       pf.own_skaters, pf.opp_skaters, pf.powerplay_elapsed
-FROM timed t JOIN penalty_features pf ON pf.game_id = t.game_id AND pf.event_idx = t.event_idx"""
+CONTEXT_FEATURES_SQL = "WITH " + feed_sql.CONTEXT + """
+SELECT * FROM context"""
 
 
 def shots_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -482,6 +462,14 @@ def export_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                       "Loser_id")
 
 
+# What export_columns returns, in DuckDB SQL: the shot rows' last listed Winner and Loser.
+EXPORT_COLUMNS_SQL = "WITH " + feed_sql.SHOTS + """
+SELECT s.game_id, s.event_idx,
+       list_filter(r.p.players, lambda q: q.playerType = 'Winner')[-1].player.id AS Winner_id,
+       list_filter(r.p.players, lambda q: q.playerType = 'Loser')[-1].player.id AS Loser_id
+FROM split_shots s JOIN raw r ON r.game_id = s.game_id AND r.event_idx = s.event_idx"""
+
+
 # ---------------------------------------------------------------- schedules
 
 def schedule_game_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,7 +133,44 @@ penalty_features AS (
          o.opposing_team_id
   FROM plays pl JOIN opp o ON o.game_id = pl.game_id AND o.event_idx = pl.event_idx)"""
 
-# Live snapshots: failed payloads dropped, exact repeats once; each game's latest snapshot.
+# Every tidy play with its game-time, previous-event, opponent and penalty features.
+CONTEXT = PREVIOUS + "," + PENALTIES + """,
+timed AS (
+  SELECT *,
+         CASE WHEN try_strptime(start_txt, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL
+                   AND try_strptime(end_txt, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL THEN
+              CAST((CAST(substr(end_txt, 1, 10) AS DATE)
+                    - CAST(substr(start_txt, 1, 10) AS DATE)) * 86400
+                   + (CAST(substr(end_txt, 12, 2) AS INTEGER)
+                      - CAST(substr(start_txt, 12, 2) AS INTEGER)) * 60
+                   + (CAST(substr(end_txt, 15, 2) AS INTEGER)
+                      - CAST(substr(start_txt, 15, 2) AS INTEGER))
+                   AS BIGINT) END AS game_seconds,
+         CAST(epoch(try_strptime(end_txt, '%Y-%m-%dT%H:%M:%SZ'))
+              - epoch(try_strptime(start_txt, '%Y-%m-%dT%H:%M:%SZ')) AS BIGINT) AS duration_s
+  FROM seq),
+context AS (
+  SELECT t.game_id, t.event_idx, t.period, t.clock_s, t.event_type, t.team_id, t.team_name,
+         t.x, t.y, t.is_goal, t.empty_net, t.rink_side, t.distance, t.angle,
+         t.game_seconds, t.duration_s, t.last_event_type, t.last_x, t.last_y, t.last_clock_s,
+         t.last_angle, t.time_from_last, t.dist_from_last, t.rebound, t.change_in_angle,
+         t.dist_from_last / (t.time_from_last + 1) AS speed, pf.opposing_team_id,
+         pf.own_skaters, pf.opp_skaters, pf.powerplay_elapsed
+  FROM timed t JOIN penalty_features pf ON pf.game_id = t.game_id AND pf.event_idx = t.event_idx)"""
+
+# Shots and goals of the context plays with season, game type and split; train is the
+# 2015-2018 regular seasons, test is 2019 of any game type, other rows are dropped.
+SHOT_DATASET = CONTEXT + """,
+shot_dataset AS (
+  SELECT * FROM (
+    SELECT *, CASE WHEN season IN ('2015', '2016', '2017', '2018') AND game_type = '02'
+                   THEN 'train' WHEN season = '2019' THEN 'test' END AS split
+    FROM (SELECT *, substr(CAST(game_id AS VARCHAR), 1, 4) AS season,
+                 substr(CAST(game_id AS VARCHAR), 5, 2) AS game_type
+          FROM context WHERE event_type IN ('SHOT', 'GOAL')))
+  WHERE split IS NOT NULL)"""
+
+
 def live_features(source: str) -> str:
     """CTEs ending in ``live_final``: featured shots of every snapshot row of ``source``.
 

@@ -47,6 +47,20 @@ def score_by_model_name(spark: SparkSession, tables_dir: str,
         "game_id", "event_idx", "model_name", "goal_prob", "p_no_goal", "predicted")
 
 
+# What score_by_model_name returns for simple_both, in DuckDB SQL over the shot rows.
+SCORE_BY_MODEL_NAME_SQL = "WITH " + feed_sql.SHOTS + """,
+model AS (SELECT intercept, features, weights FROM goal_models
+          WHERE model_name = 'simple_both'),
+scored AS (
+  SELECT game_id, event_idx, 1.0 / (1.0 + exp(-((SELECT intercept FROM model)
+    + (SELECT weights[list_position(features, 'distance')] FROM model) * distance
+    + (SELECT weights[list_position(features, 'angle')] FROM model) * angle))) AS goal_prob
+  FROM split_shots)
+SELECT game_id, event_idx, 'simple_both' AS model_name, goal_prob, 1 - goal_prob AS p_no_goal,
+       CASE WHEN goal_prob > 0.5 THEN 1 WHEN goal_prob IS NOT NULL THEN 0 END AS predicted
+FROM scored"""
+
+
 def score_shots(spark: SparkSession, tables_dir: str,
                 model_name: str = models.DEFAULT_MODEL) -> DataFrame:
     model = models.choose_model(stored(spark, tables_dir), model_name)

@@ -49,7 +49,9 @@ def read_live_json(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def read_side_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a header CSV side table; ``line_no`` is the line's position in its file."""
-    rows = spark.read.schema(schemas.PERIOD_SIDES_CSV).option("header", True).csv(path)
+    rows = (spark.read.schema(schemas.PERIOD_SIDES_CSV).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
     # Splits of a file are numbered in file order and rows keep their order within a split,
     # so the generated id grows with the line position.
     return rows.select(F.monotonically_increasing_id().alias("line_no"),

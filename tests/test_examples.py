@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from puckline.operators import archive, evaluation, live, models, penalties, profile, sequence, sides
 from puckline.plans import pipelines
@@ -319,3 +320,21 @@ def test_seeded_split_sizes(spark):
     for label in (0, 1):
         n = sum(1 for r in strat if r.is_goal == label)
         assert sum(1 for r in strat if r.is_goal == label and r.part == "valid") == math.ceil(0.2 * n)
+
+
+def test_csv_feature_table_keeps_text_exactly(spark):
+    import tempfile
+
+    from puckline.plans import write_jobs
+    schema = T.StructType([T.StructField("rink_side", T.StringType()),
+                           T.StructField("team_name", T.StringType()),
+                           T.StructField("split", T.StringType()),
+                           T.StructField("season", T.StringType())])
+    rows = [(" left", "Club ", "train", "2015"), ("right", None, "train", "2015"),
+            ("", "  ", "test", "2019")]
+    path = f"{tempfile.mkdtemp(prefix='run-')}/t"
+    for _ in range(2):
+        write_jobs.write_feature_table(spark.createDataFrame(rows, schema), path, "csv")
+    back = write_jobs.read_feature_table(spark, path, "csv", schema)
+    assert sorted(back.collect(), key=str) == sorted(
+        [T.Row(rink_side=a, team_name=b, split=c, season=d) for a, b, c, d in rows], key=str)
