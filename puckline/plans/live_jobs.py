@@ -265,6 +265,10 @@ def live_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_scored_shots(spark, tables_dir)
 
 
+# The job's appended table is the scored-shot stream's.
+LIVE_SCORING_STREAM_SQL = STREAM_SCORED_SHOTS_SQL
+
+
 def stream_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, board_path = _live_scoring(spark, tables_dir)
     return live_stream.current_scoreboard(spark, board_path)
