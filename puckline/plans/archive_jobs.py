@@ -88,6 +88,14 @@ def archive_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.quarantined_files(read_table(spark, tables_dir, "archive_games"))
 
 
+# What archive_quarantine returns, in DuckDB SQL: .json files other than each game's kept one.
+ARCHIVE_QUARANTINE_SQL = "WITH " + feed_sql.KEPT + """
+SELECT source_file, gamePk AS game_id, landed_ts,
+       CASE WHEN gamePk IS NULL THEN 'no_game_id' ELSE 'superseded' END AS reason
+FROM archive_games
+WHERE source_file LIKE '%.json' AND source_file NOT IN (SELECT source_file FROM kept)"""
+
+
 def read_side_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return side_table(spark, tables_dir)
 

@@ -46,6 +46,11 @@ def failed_live_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.failed_payloads(snapshots(spark, tables_dir))
 
 
+# What failed_live_payloads returns, in DuckDB SQL.
+FAILED_LIVE_PAYLOADS_SQL = """
+SELECT count(*) AS n_failed FROM live_snapshots WHERE id IS NULL"""
+
+
 def live_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.snapshot_shots(live.valid_snapshots(snapshots(spark, tables_dir))) \
         .select(*live.LIVE_SHOT_COLUMNS)
