@@ -35,8 +35,8 @@ def remove_recurring_passages(docs: DataFrame, window: int = 35, gram: int = 12)
     spark = docs.sparkSession
     symbols = Symbols(words=True, window=window, gram=gram)
     path = run_dir(spark, "passages")
-    mark_repeats(text_runs(docs, symbols)).filter("state > 0").write.parquet(path)
-    places = repeated_places(docs, spark.read.parquet(path), symbols)
+    text_runs(docs, symbols).write.parquet(path)
+    places = repeated_places(docs, mark_repeats(spark.read.parquet(path)), symbols)
 
     def strip(batches):
         for rows in batches:

@@ -21,11 +21,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from puckline.llm.fingerprints import (Batch, Stretches, Runs, batch_bytes, byte_values,
-                                       merge_ranges, text_slices, window_runs, word_spans, word_values)
+                                       merge_ranges, text_slices, window_runs, word_spans,
+                                       word_values)
+from puckline.session import run_dir
 
 # A place packs a run's start (31 bits), its number of windows (12) and its text's tag (21).
 _COUNT_BITS, _TAG_BITS = 12, 21
@@ -93,22 +95,27 @@ def text_runs(docs: DataFrame, symbols: Symbols) -> DataFrame:
 
 
 def mark_repeats(runs: DataFrame) -> DataFrame:
-    """Add ``state``, what is known of a run's windows from its fingerprints alone.
+    """The runs that may hold repeats, with ``state``, what their fingerprints alone tell.
 
-    0: none repeats. 1: some may. 2: all repeat. 3: all repeat, and the run stands for its equals
+    1: some windows may repeat. 2: all repeat. 3: all repeat, and the run stands for its equals
     when runs in state 1 with the same anchor are compared.
+
+    ``runs`` is read twice, so it should be a stored table. Fingerprints are counted before they
+    are exchanged, and the counts are joined back, which splits over tasks: a passage that fills
+    a third of the corpus does not gather in one of them.
     """
-    same_hull = Window.partitionBy("anchor", "hull")
-    counted = runs.select(
-        "anchor", "hull", "doc_id", "place", F.count("*").over(same_hull).alias("equals"),
-        F.row_number().over(same_hull.orderBy("doc_id", "place")).alias("nth"))
-    same_anchor = Window.partitionBy("anchor")
-    alone = F.col("equals") == 1
-    return counted.select(
-        "anchor", "hull", "doc_id", "place",
-        F.when(alone & (F.count("*").over(same_anchor) == 1), 0).when(alone, 1)
-        .when((F.col("nth") == 1) & F.max(alone).over(same_anchor), 3).otherwise(2)
-        .cast("byte").alias("state"))
+    hulls = runs.groupBy("anchor", "hull").agg(
+        F.count("*").alias("equals"), F.min(F.struct("doc_id", "place")).alias("first"))
+    anchors = hulls.groupBy(F.col("anchor").alias("a")).agg(
+        F.sum("equals").alias("total"), F.min("equals").alias("fewest")).filter("total > 1")
+    known = (hulls.join(anchors, F.col("anchor") == F.col("a"))
+             .select(F.col("anchor").alias("a"), F.col("hull").alias("h"), "equals", "first",
+                     (F.col("fewest") == 1).alias("edges")))
+    stands = F.col("edges") & F.struct("doc_id", "place").eqNullSafe(F.col("first"))
+    return (runs.join(known, (F.col("anchor") == F.col("a")) & (F.col("hull") == F.col("h")))
+            .select("anchor", "doc_id", "place",
+                    F.when(F.col("equals") == 1, 1).when(stands, 3).otherwise(2)
+                    .cast("byte").alias("state")))
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
@@ -249,7 +256,13 @@ def _repeats_within(rows: pa.Table, symbols: Symbols) -> pa.RecordBatch:
 
 
 def repeated_places(docs: DataFrame, marked: DataFrame, symbols: Symbols) -> DataFrame:
-    """Every place of repeated windows, from runs marked by ``mark_repeats``."""
+    """Every place of repeated windows, from runs marked by ``mark_repeats``.
+
+    The marked runs are stored, since both the whole repeats and the edges read them.
+    """
+    path = run_dir(docs.sparkSession, "repeats")
+    marked.select("doc_id", "place", "state").write.parquet(path)
+    marked = docs.sparkSession.read.parquet(path)
     whole = marked.filter("state >= 2").select("doc_id", "place")
     edges = marked.filter("state in (1, 3)").select("doc_id", "place")
     return whole.unionByName(edge_repeats(docs, edges, symbols))

@@ -2,10 +2,10 @@
 
 A suffix array over every byte of a corpus would be many times its size. These arrays hold only
 the suffixes that start at content-chosen anchors, about one in eighty bytes; equal long strings
-always choose equal anchors, so no long match is missed. Each new batch of documents gets an
-array of its own, sorted by anchor. Arrays of equal level are merged into one of the next level,
-so that ``n`` batches leave about ``log2(n)`` arrays and each entry is rewritten as rarely. Every
-merge scan marks the entries whose strings occur again.
+always choose equal anchors, so no long match is missed. Each new batch of documents gets
+its own array, each shard of it sorted by anchor. Arrays of equal level are merged into one of the
+next level, so that ``n`` batches leave about ``log2(n)`` arrays and each entry is rewritten as
+rarely. One merge scan over the arrays marks the entries whose strings occur again.
 
 Levels are Parquet folders under the index's folder; ``levels`` is the list to keep between runs.
 """
@@ -43,18 +43,17 @@ class SuffixIndex:
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (level, one), (_, other) = self.levels.pop(), self.levels.pop()
             both = self.spark.read.parquet(one).unionByName(self.spark.read.parquet(other))
-            self._write(level + 1, both)
+            self._write(level + 1, both.repartitionByRange("anchor", "hull"))
 
     def _write(self, level: int, entries: DataFrame) -> None:
         path = f"{self.folder}/level-{level}-{uuid4().hex[:12]}"
-        mark_repeats(entries).write.parquet(path)
+        entries.sortWithinPartitions("anchor", "hull").write.parquet(path)
         self.levels.append((level, path))
 
-    def marked(self) -> DataFrame:
-        """All entries, marked against all levels; one level alone is marked already."""
+    def matches(self) -> DataFrame:
+        """The entries of all levels whose strings may occur again, in any level."""
         arrays = [self.spark.read.parquet(path) for _, path in self.levels]
-        return arrays[0] if len(arrays) == 1 else mark_repeats(
-            reduce(DataFrame.unionByName, arrays))
+        return mark_repeats(reduce(DataFrame.unionByName, arrays))
 
 
 def remove_repeated_bytes(docs: DataFrame, index: SuffixIndex) -> DataFrame:
@@ -82,7 +81,7 @@ def remove_repeated_bytes(docs: DataFrame, index: SuffixIndex) -> DataFrame:
                         pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    places = repeated_places(docs, index.marked(), index.symbols)
+    places = repeated_places(docs, index.matches(), index.symbols)
     return with_places(docs, places, "left").mapInArrow(strip, OUT_SCHEMA)
 
 
