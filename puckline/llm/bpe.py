@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+from puckline.llm.fingerprints import row_slices
+
 # How texts are split before encoding: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Byte b is written as the character 256 + b: never white space, never changed by SentencePiece.
 BYTE_CHARACTERS = {byte: 256 + byte for byte in range(256)}
 MATCHES_AT_ONCE = 1 << 18
-KNOWN_MATCHES = 1 << 18
+KNOWN_MATCHES = 1 << 17
+ROWS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches):
         encoder = Encoder(vocabulary)
-        for rows in batches:
+        for rows in (part for whole in batches for part in row_slices(whole, 1)):
             ids = [encoder.encode(text or "") for text in rows.column(1).to_pylist()]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
@@ -116,7 +119,8 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     pieces = vocabulary.pieces
 
     def decode(batches):
-        for rows in batches:
+        for rows in (whole.slice(at, ROWS_AT_ONCE) for whole in batches
+                     for at in range(0, len(whole), ROWS_AT_ONCE)):
             decoded = []
             for ids in rows.column(1):
                 ids = [] if ids.values is None else ids.values.to_numpy().tolist()

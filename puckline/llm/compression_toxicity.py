@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puckline.llm.fingerprints import row_slices
+
 WORD = re.compile(r"[^\W\d_]+")
 WINDOW_WORDS = 12
 PIECE_LENGTHS = range(4, 9)
@@ -152,7 +154,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches):
         savings = Savings(model.toxic, model.ordinary)
-        for rows in batches:
+        for rows in (part for whole in batches for part in row_slices(whole, 1)):
             signs = np.array([savings.signs(t) for t in rows.column(1).to_pylist()]).reshape(-1, 6)
             chance = 1 / (1 + np.exp(-np.clip(signs @ model.weights, -30, 30)))
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(chance)],

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puckline.llm.fingerprints import row_slices
+
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.ASCII | re.IGNORECASE)
@@ -77,7 +79,7 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     def scan(batches):
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                    ("end", pa.int32())]))
-        for rows in batches:
+        for rows in (part for whole in batches for part in row_slices(whole, 1)):
             spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_spans(text or "", reach)]
                      for text in rows.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(spans, kind)],
@@ -104,7 +106,7 @@ def redact_credentials(docs: DataFrame) -> DataFrame:
     place, width = docs.columns.index("text"), docs.schema
 
     def clean(batches):
-        for rows in batches:
+        for rows in (part for whole in batches for part in row_slices(whole, place)):
             texts = pa.array(map(redact, rows.column(place).to_pylist()), rows.column(place).type)
             yield rows.set_column(place, rows.schema.field(place), texts)
 

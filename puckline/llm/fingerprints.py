@@ -20,6 +20,8 @@ _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(
 # Positions share a 64-bit word with the k-gram hash while the smallest one is looked for.
 _POSITION_BITS = 20
 BLOCK = (1 << _POSITION_BITS) - (1 << 12)
+# Texts are worked on this many bytes at a time, which bounds a worker's memory.
+SLICE_BYTES = 1 << 21
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -72,7 +74,7 @@ def batch_bytes(column: pa.Array) -> Batch:
     return Batch(data[offsets[0]:offsets[-1]], offsets - offsets[0])
 
 
-def text_slices(column: pa.Array, limit: int = 1 << 22) -> Iterator[tuple[slice, Batch]]:
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[slice, Batch]]:
     """The texts of a column a few megabytes at a time; a longer text comes alone."""
     whole = batch_bytes(column)
     low = 0
@@ -84,6 +86,12 @@ def text_slices(column: pa.Array, limit: int = 1 << 22) -> Iterator[tuple[slice,
         low = high
 
 
+def row_slices(rows: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """A record batch in pieces whose texts (column ``text``) hold a few megabytes."""
+    for part, _ in text_slices(rows.column(text)):
+        yield rows.slice(part.start, part.stop - part.start)
+
+
 def word_spans(batch: Batch, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the word range of every text.
 

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puckline.llm.fingerprints import (Batch, Stretches, Runs, batch_bytes, byte_values,
+from puckline.llm.fingerprints import (SLICE_BYTES, Batch, Stretches, Runs, batch_bytes, byte_values,
                                        merge_ranges, text_slices, window_runs, word_spans,
                                        word_values)
 from puckline.session import run_dir
@@ -140,7 +140,7 @@ def with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
             .select("doc_id", "packed", "places"))
 
 
-def unpacked(rows: pa.RecordBatch, limit: int = 1 << 22) -> Iterator[tuple[list, Batch, list]]:
+def unpacked(rows: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[tuple[list, Batch, list]]:
     """Ids, texts and place arrays of a batch, a few megabytes of text at a time."""
     press = zstandard.ZstdDecompressor()
     ids, texts, places, size = [], [], [], 0
