@@ -50,7 +50,7 @@ def rebalance(used: list[tuple[int, int]], owner: dict[int, int], shards: int) -
     """Edit an existing map for ``shards`` shards, moving few slots.
 
     Slots new to the map, and those of shards that are no more, go to the lightest shard. Then
-    the fullest shard hands slots to the emptiest while that brings the two closer.
+    the fullest shard hands slots to the emptiest while it stays the fuller of the two.
     """
     sizes = dict(used)
     held: dict[int, list[int]] = {shard: [] for shard in range(shards)}
@@ -73,10 +73,10 @@ def rebalance(used: list[tuple[int, int]], owner: dict[int, int], shards: int) -
     while True:
         full, empty = max(loads, key=loads.get), min(loads, key=loads.get)
         gap = loads[full] - loads[empty]
-        fitting = [s for s in held[full] if 0 < sizes[s] < gap]
+        fitting = [s for s in held[full] if 0 < 2 * sizes[s] <= gap]
         if not fitting:
             return {slot: shard for shard, slots in held.items() for slot in slots}
-        slot = min(fitting, key=lambda s: (abs(gap - 2 * sizes[s]), s))
+        slot = max(fitting, key=lambda s: (sizes[s], -s))
         held[full].remove(slot)
         loads[full] -= sizes[slot]
         give(slot, empty)
