@@ -21,32 +21,44 @@ def valid_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("id").isNotNull()).dropDuplicates()
 
 
+def snapshot_summaries(snapshots: DataFrame) -> DataFrame:
+    """``snapshot_summary`` of every valid snapshot, exact repeats once.
+
+    A digest of the payload stands for it, so no play list is exchanged.
+    """
+    named = snapshots.where(F.col("id").isNotNull()).withColumn(
+        "payload", F.sha2(F.to_json(F.struct(*snapshots.columns)), 256))
+    return snapshot_summary(named, "payload").dropDuplicates().drop("payload")
+
+
 def failed_payloads(snapshots: DataFrame) -> DataFrame:
     """Count of failed payloads (rows without a game id)."""
     return snapshots.where(F.col("id").isNull()).agg(F.count(F.lit(1)).alias("n_failed"))
 
 
-def snapshot_summary(snapshots: DataFrame) -> DataFrame:
+def snapshot_summary(snapshots: DataFrame, *more: str) -> DataFrame:
     """One row per snapshot: ids, times, state, teams and the number of plays so far."""
     plays = F.col("plays")
     return snapshots.select(
         F.col("id").alias("game_id"), "snapshot_ts", "received_ts", "period",
         F.col("gameState").alias("game_state"),
         F.col("homeTeam.id").alias("home_team_id"), F.col("awayTeam.id").alias("away_team_id"),
-        F.when(plays.isNull(), F.lit(0)).otherwise(F.size(plays)).alias("n_plays"))
+        F.when(plays.isNull(), F.lit(0)).otherwise(F.size(plays)).alias("n_plays"), *more)
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each game's snapshot with the latest ``snapshot_ts``, then the latest ``received_ts``.
 
-    A partial ``max_by`` per game: a game polled far more often than the others is reduced
-    inside each map task, so no task receives all of its polls.
+    The choice is made on the times alone, with a partial aggregate; play lists are read only
+    for the chosen snapshots. A game polled far more often than the others burdens no task.
     """
-    cols = [c for c in snapshots.columns if c != "id"]
-    return (snapshots.where(F.col("id").isNotNull())
-            .groupBy("id")
-            .agg(F.max_by(F.struct(*cols), F.struct("snapshot_ts", "received_ts")).alias("s"))
-            .select("id", *[F.col("s")[c].alias(c) for c in cols]))
+    chosen = (snapshots.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("g"))
+              .agg(F.max(F.struct("snapshot_ts", "received_ts")).alias("t"))
+              .select("g", F.col("t.snapshot_ts").alias("s"), F.col("t.received_ts").alias("r")))
+    return (snapshots.join(chosen, (F.col("id") == F.col("g"))
+                           & F.col("snapshot_ts").eqNullSafe(F.col("s"))
+                           & F.col("received_ts").eqNullSafe(F.col("r")), "left_semi")
+            .dropDuplicates(["id"]))
 
 
 def shot_plays(plays: Column, kinds=tuple(flags.LIVE_SHOT_KINDS)) -> Column:
@@ -71,7 +83,9 @@ def snapshot_shots(snapshots: DataFrame, kinds=tuple(flags.LIVE_SHOT_KINDS)) ->
     """
     shots = shot_plays(F.col("plays"), kinds)
     first = F.try_element_at(shots, F.lit(1))
-    first_side = flags.side_from_zone(first["details"]["zoneCode"], first["details"]["xCoord"])
+    first_x = first["details"]["xCoord"]
+    first_side = flags.side_from_zone(first["details"]["zoneCode"],
+                                      F.when(~F.isnan(first_x), first_x))
     exploded = snapshots.select(
         F.col("id").alias("game_id"), "snapshot_ts", "received_ts", "period",
         F.col("homeTeam.id").alias("home_team_id"),

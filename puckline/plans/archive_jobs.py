@@ -128,19 +128,22 @@ def flatten_live_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten(read_table(spark, tables_dir, "live_snapshots"))
 
 
+# The roles that matter to a shot, of all that the operator can pivot.
+SHOWN_ROLES = ("Shooter", "Goalie", "Scorer", "Assist")
+
+
 def pivot_player_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     roles = archive.pivot_player_roles(plays(spark, tables_dir, ("players",)),
                                        fields=("id", "name"))
-    keep = ["game_id", "event_idx"] + [f"{r}_{f}" for r in archive.PLAYER_ROLES
-                                       for f in ("id", "name")]
-    return roles.select(*keep)
+    return roles.select("game_id", "event_idx", *[f"{role}_{field}" for role in SHOWN_ROLES
+                                                  for field in ("id", "name")])
 
 
 # What pivot_player_roles returns, in DuckDB SQL: per role, the last listed player of it.
 PIVOT_PLAYER_ROLES_SQL = "WITH " + feed_sql.PLAYS + """
 SELECT game_id, event_idx, """ + ",\n       ".join(
     f"list_filter(p.players, lambda q: q.playerType = '{role}')[-1].player.{field} AS {role}_{name}"
-    for role in archive.PLAYER_ROLES for field, name in (("id", "id"), ("fullName", "name"))) + """
+    for role in SHOWN_ROLES for field, name in (("id", "id"), ("fullName", "name"))) + """
 FROM raw"""
 
 

@@ -31,7 +31,7 @@ def simple_both(spark: SparkSession, tables_dir: str, name: str = models.DEFAULT
 
 def read_live_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots with a game id, exact repeats once (``failed_live_payloads`` counts the rest)."""
-    return live.snapshot_summary(live.valid_snapshots(snapshots(spark, tables_dir)))
+    return live.snapshot_summaries(snapshots(spark, tables_dir))
 
 
 # What read_live_snapshots returns, in DuckDB SQL over the stored tables.
@@ -155,7 +155,7 @@ def first_seen_scored(spark: SparkSession, tables_dir: str,
                       model_name: str = models.DEFAULT_MODEL) -> DataFrame:
     """Batch form of the scored-shot stream: first-seen version of every shot, scored."""
     first = live_stream.first_seen_shots(snapshots(spark, tables_dir))
-    return live_stream.scored_shot_stream(first, simple_both(spark, tables_dir, model_name))
+    return live_stream.scored_shots(first, simple_both(spark, tables_dir, model_name))
 
 
 def xg_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,22 +212,13 @@ STREAM_SHOT_COLUMNS = ["game_id", "shot_idx", "period", "event_type", "team_id",
                        "zone_code", "is_goal", "empty_net", "rink_side", "distance", "angle",
                        "snapshot_ts", "received_ts"]
 NEW_SHOT_COLUMNS = STREAM_SHOT_COLUMNS[:-2]
-
-
-def _run_to_table(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
-    """Run a stream over everything landed into a Parquet table; return the table."""
-    out = run_dir(spark, name)
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/table")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(stream.schema).parquet(f"{out}/table")
+SCORING_COLUMNS = NEW_SHOT_COLUMNS[:8] + ["situation_code"] + NEW_SHOT_COLUMNS[8:]
 
 
 def stream_shot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stream = live_stream.shot_feature_stream(
-        live_stream.snapshot_stream(spark, table_path(tables_dir, "live_snapshots")))
-    return _run_to_table(spark, stream, "stream_shot_features").select(*STREAM_SHOT_COLUMNS)
+    folder = live_stream.run_shot_features(spark, table_path(tables_dir, "live_snapshots"),
+                                           run_dir(spark, "stream_shot_features"))
+    return spark.read.parquet(folder).select(*STREAM_SHOT_COLUMNS)
 
 
 # What stream_shot_features ends with, in DuckDB SQL: every distinct snapshot's own shots.
@@ -238,9 +229,7 @@ SELECT """ + ", ".join(STREAM_SHOT_COLUMNS) + " FROM live_final"
 
 
 def stream_new_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snaps = live_stream.snapshot_stream(spark, table_path(tables_dir, "live_snapshots"))
-    stream = live_stream.new_shot_stream(live_stream.featured_shots(snaps))
-    return _run_to_table(spark, stream, "stream_new_shots").select(*NEW_SHOT_COLUMNS)
+    return _scored_shots(spark, tables_dir).select(*NEW_SHOT_COLUMNS)
 
 
 # What stream_new_shots ends with, in DuckDB SQL.
@@ -254,9 +243,13 @@ def _live_scoring(spark: SparkSession, tables_dir: str):
                                         simple_both(spark, tables_dir), out)
 
 
-def stream_scored_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _scored_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored_path, _ = _live_scoring(spark, tables_dir)
-    return spark.read.parquet(scored_path).select(*NEW_SHOT_COLUMNS, "goal_prob")
+    return live_stream.current_shots(spark, scored_path)
+
+
+def stream_scored_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _scored_shots(spark, tables_dir).select(*NEW_SHOT_COLUMNS, "goal_prob")
 
 
 # What stream_scored_shots ends with, in DuckDB SQL.
@@ -267,11 +260,12 @@ SELECT """ + ", ".join(NEW_SHOT_COLUMNS) + ", goal_prob FROM scored"
 def live_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole scoring job; returns the appended scored shots (the scoreboard is written
     beside them)."""
-    return stream_scored_shots(spark, tables_dir)
+    return _scored_shots(spark, tables_dir).select(*SCORING_COLUMNS, "goal_prob")
 
 
-# The job's appended table is the scored-shot stream's.
-LIVE_SCORING_STREAM_SQL = STREAM_SCORED_SHOTS_SQL
+# The scored shots with the situation code of each.
+LIVE_SCORING_STREAM_SQL = SCORED_FIRST_SEEN + """
+SELECT """ + ", ".join(SCORING_COLUMNS) + ", goal_prob FROM scored"
 
 
 def stream_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
