@@ -84,6 +84,39 @@ def roc_curve(scored: DataFrame, label: str = "is_goal", score: str = "goal_prob
     return origin.unionByName(points)
 
 
+def roc_corners(scored: DataFrame, label: str = "is_goal", score: str = "goal_prob",
+                groups=("model_name",)) -> DataFrame:
+    """The ROC curve's first and last point and those where it changes direction.
+
+    Counts and rates at each point; groups that lack a class give no rows. The area under the
+    returned points equals that of the full curve.
+    """
+    g = list(groups)
+    table = _running_totals(_score_table(scored, score, label, g), g, ascending=False) \
+        .where("pos_all > 0 and pos_all < n_all")
+    true_pos = F.col("pos_before") + F.col("pos")
+    points = table.select(
+        *g, (F.col("n_before") + F.col("n") - true_pos).alias("false_pos"),
+        true_pos.alias("true_pos"), F.col("score").alias("threshold"),
+        (F.col("n_all") - F.col("pos_all")).alias("neg"), F.col("pos_all").alias("all_pos"))
+    origin = points.groupBy(*g).agg(F.max("neg").alias("neg"), F.max("all_pos").alias("all_pos")) \
+        .select(*g, F.lit(0).cast("long").alias("false_pos"), F.lit(0).cast("long").alias("true_pos"),
+                F.lit(None).cast("double").alias("threshold"), "neg", "all_pos")
+    along = Window.partitionBy(*g).orderBy("false_pos", "true_pos")
+
+    def step(name, back):
+        near = (F.lag if back else F.lead)(name).over(along)
+        return F.col(name) - near if back else near - F.col(name)
+
+    turn = (step("false_pos", True) * step("true_pos", False)
+            - step("true_pos", True) * step("false_pos", False))
+    return (origin.unionByName(points).withColumn("turn", turn)
+            .where("turn is null or turn <> 0")
+            .select(*g, "false_pos", "true_pos", "threshold",
+                    (F.col("false_pos") / F.col("neg")).alias("fpr"),
+                    (F.col("true_pos") / F.col("all_pos")).alias("tpr")))
+
+
 def roc_auc(scored: DataFrame, label: str = "is_goal", score: str = "goal_prob",
             groups=("model_name",)) -> DataFrame:
     """Trapezoid area under the ROC curve; equal scores form one diagonal step.

@@ -8,7 +8,7 @@ neutral-zone fill needs no window over the game.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from puckline.functions import flags, geometry
@@ -143,6 +143,30 @@ def with_shot_features(shots: DataFrame, fill: str = "first_shot") -> DataFrame:
                             "angle": geometry.angle_to_net(x, y, s)})
 
 
+def with_same_team_side(latest: DataFrame) -> DataFrame:
+    """Rink side of every shot, one snapshot a game; a neutral-zone shot takes the side of its
+    club's first shot with a known side in the same period, which may come later.
+
+    ``play_period`` counts the period starts before the shot in the snapshot's plays.
+    """
+    plays = latest.select(F.col("id").alias("game_id"), F.posexplode("plays").alias("at", "p"))
+    before = Window.partitionBy("game_id").orderBy("at")
+    kind, details = F.col("p.typeDescKey"), F.col("p.details")
+    x = F.when(~F.isnan(details.xCoord), details.xCoord)
+    shots = (plays.withColumn("play_period", F.count_if(kind == "period-start").over(before))
+             .where(kind.isin(*flags.LIVE_SHOT_KINDS))
+             .select("game_id", (F.row_number().over(before) - 1).cast("int").alias("shot_idx"),
+                     F.col("play_period").cast("int").alias("play_period"),
+                     details.eventOwnerTeamId.alias("team_id"), details.zoneCode.alias("zone"),
+                     flags.side_from_zone(details.zoneCode, x).alias("known")))
+    club = Window.partitionBy("game_id", "play_period", "team_id").orderBy("shot_idx") \
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    followed = F.when(F.col("team_id").isNotNull(), F.first("known", ignorenulls=True).over(club))
+    return shots.withColumn(
+        "rink_side", F.when(F.col("zone") == "N", followed).otherwise(F.col("known"))) \
+        .select("game_id", "shot_idx", "play_period", "team_id", "rink_side")
+
+
 def latest_shot(latest: DataFrame) -> DataFrame:
     """Shot count and last shot of each game's latest snapshot; no row without shots."""
     shots = shot_plays(F.col("plays"))

@@ -65,7 +65,7 @@ def with_previous_event(plays: DataFrame, order: str = "clock", rebound_rule: st
         "rebound": rebound,
     }
     out = out.withColumns(derived)
-    more = {"speed": F.col("dist_from_last") / (F.col("time_from_last") + 1)}
+    more = {"speed": F.try_divide("dist_from_last", F.col("time_from_last") + 1)}
     if angle_col:
         more["change_in_angle"] = F.abs(F.col(angle_col) - F.col("last_angle"))
     return out.withColumns(more).drop("_last_t")

@@ -115,15 +115,13 @@ def infer_sides(shots: DataFrame) -> DataFrame:
     ``norm_x`` defend ``right`` (a tie makes both ``right``), all others ``left``, a club
     without positions included. Medians run per game-period-club group, a few dozen shots.
     """
-    per_period = (shots.where(F.col("x").isNotNull())
+    # Medians ignore NULL, so clubs without positions stay, with a NULL norm_x.
+    per_period = (shots.where(F.col("team_name").isNotNull())
                   .groupBy("game_id", "period", "team_name")
                   .agg(F.median("x").alias("mx"))
                   .withColumn("mx", F.when(F.col("period") % 2 == 0, -F.col("mx"))
                               .otherwise(F.col("mx"))))
-    clubs = shots.select("game_id", "team_name").where(F.col("team_name").isNotNull()).distinct()
-    norm = (clubs.join(per_period.groupBy("game_id", "team_name")
-                       .agg(F.median("mx").alias("norm_x")),
-                       ["game_id", "team_name"], "left"))
+    norm = per_period.groupBy("game_id", "team_name").agg(F.median("mx").alias("norm_x"))
     lowest = F.min("norm_x").over(Window.partitionBy("game_id"))
     return norm.select(
         "game_id", "team_name", "norm_x",

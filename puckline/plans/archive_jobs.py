@@ -549,10 +549,6 @@ def inferred_side_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sides.infer_sides(shot_rows)
 
 
-def infer_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inferred_side_table(spark, tables_dir)
-
-
 def goal_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Goal rate per distance bin, with rink sides inferred from the shots themselves."""
     inferred = inferred_side_table(spark, tables_dir)
