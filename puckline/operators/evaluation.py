@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-N_BUCKETS = 64
+LEAST_BUCKETS = 64
+
+
+def _bucket_count(spark) -> int:
+    """As many score buckets as the session has shuffle partitions, so they grow with the data."""
+    return max(LEAST_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _score_table(scored: DataFrame, score: str, label: str, groups) -> DataFrame:
@@ -23,12 +28,13 @@ def _score_table(scored: DataFrame, score: str, label: str, groups) -> DataFrame
                  F.sum(F.col(label).cast("long")).alias("pos")))
 
 
-def _running_totals(table: DataFrame, groups, ascending: bool, n_buckets: int = N_BUCKETS) -> DataFrame:
+def _running_totals(table: DataFrame, groups, ascending: bool) -> DataFrame:
     """Add ``n_before`` and ``pos_before``: totals of the scores before each one in the order,
     plus the group totals ``n_all`` and ``pos_all``."""
     g = list(groups)
+    n_buckets = _bucket_count(table.sparkSession)
     qs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = table.groupBy(*g).agg(F.percentile_approx("score", qs, 1000).alias("_cuts"))
+    cuts = table.groupBy(*g).agg(F.percentile_approx("score", qs, 16 * n_buckets).alias("_cuts"))
     bucket = F.size(F.filter("_cuts", lambda c: c < F.col("score")))
     if not ascending:
         bucket = F.lit(n_buckets) - bucket

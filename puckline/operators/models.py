@@ -55,7 +55,7 @@ def seeded_split(df: DataFrame, seed: int = 42, valid_fraction: float = 0.2,
     u = seeded_uniform(seed, key_cols)
     keyed = materialize(df.withColumn("_u", u))
     n_total = keyed.count()
-    n_buckets = max(1, min(1 << 16, math.ceil(n_total / 200_000)))
+    n_buckets = max(1, math.ceil(n_total / 200_000))
     hashed = keyed.withColumn("_b", F.floor(F.col("_u") * n_buckets).cast("int"))
     counts = hashed.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     # counts has at most (labels x buckets) rows.

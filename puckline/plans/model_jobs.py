@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from puckline.operators import evaluation, models
 from puckline.plans import archive_jobs, feed_sql
-from puckline.session import run_dir
+from puckline.session import materialize, run_dir
 from puckline.sources.tables import read_table
 
 SEED = 42
@@ -127,11 +127,8 @@ def fit_goal_model(spark: SparkSession, tables_dir: str,
                    model_name: str = models.DEFAULT_MODEL) -> DataFrame:
     """Fit one logistic goal model on the train part of the random split."""
     features = models.FEATURE_SETS[model_name]
-    train = split_rows(spark, tables_dir).where(F.col("part") == "train").cache()
-    try:
-        fitted = models.fit_logistic(train, features)
-    finally:
-        train.unpersist()
+    train = materialize(split_rows(spark, tables_dir).where(F.col("part") == "train"))
+    fitted = models.fit_logistic(train, features)
     c = models.coefficients(fitted, model_name, features)
     return spark.createDataFrame([(c["model_name"], c["intercept"], c["weights"])],
                                  "model_name string, intercept double, weights array<double>")
@@ -139,7 +136,8 @@ def fit_goal_model(spark: SparkSession, tables_dir: str,
 
 def _fit_all(spark: SparkSession, tables_dir: str, out_dir: str | None):
     """Fit the three feature sets on the shared split; score its validation rows."""
-    split = split_rows(spark, tables_dir).select("game_id", "event_idx", "distance", "angle", "is_goal", "part").cache()
+    split = materialize(split_rows(spark, tables_dir).select(
+        "game_id", "event_idx", "distance", "angle", "is_goal", "part"))
     train = split.where(F.col("part") == "train")
     valid = split.where(F.col("part") == "valid")
     fitted, scored = [], []
@@ -168,7 +166,6 @@ def train_goal_models(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.lit(n_valid).cast("bigint").alias("n_valid"), "accuracy", "roc_auc"))
     table = f"{out}/metrics"
     result.write.mode("overwrite").parquet(table)
-    split.unpersist()
     return spark.read.parquet(table)
 
 
@@ -178,7 +175,8 @@ def compare_feature_sets(spark: SparkSession, tables_dir: str, seed: int = SEED)
     The curve tables of the same scores are ``comparison_curves``.
     """
     out = run_dir(spark, "compare_feature_sets")
-    scored = comparison_scores(spark, tables_dir, seed)
+    # All tables below read the scores; they are computed once.
+    scored = materialize(comparison_scores(spark, tables_dir, seed))
     acc = evaluation.accuracy(scored)
     auc = evaluation.roc_auc(scored)
     result = acc.join(auc, "model_name").select(
@@ -266,8 +264,8 @@ def refit_on_new_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     the served coefficients on season s + 1. One row per (season, model).
     """
     shots = archive_jobs.shot_geometry(spark, tables_dir)
-    rows = models.complete_cases(shots).select("season", "game_type", "game_id", "event_idx",
-                                              "distance", "angle", "is_goal").cache()
+    rows = materialize(models.complete_cases(shots).select(
+        "season", "game_type", "game_id", "event_idx", "distance", "angle", "is_goal"))
     seasons = sorted(r.season for r in rows.select("season").distinct().collect())
     served = stored(spark, tables_dir)
     out = run_dir(spark, "refit_on_new_season")
@@ -294,7 +292,6 @@ def refit_on_new_season(spark: SparkSession, tables_dir: str) -> DataFrame:
             evaluation.roc_auc(scored, groups=groups), list(groups))
         metrics.withColumn("season", F.lit(season)).write.mode("overwrite") \
             .parquet(f"{out}/metrics/season={season}")
-    rows.unpersist()
     coef = spark.createDataFrame(results, "season string, eval_season string, model_name string, "
                                           "intercept double, weights array<double>")
     metrics = spark.read.parquet(f"{out}/metrics").withColumn("season", F.col("season").cast("string"))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from puckline.functions import clock, flags
 from puckline.operators import archive, evaluation, live, models, sequence, sides
 from puckline.plans import archive_jobs, feed_sql, live_jobs, model_jobs, pipelines, write_jobs
-from puckline.session import run_dir
-from puckline.sources.tables import read_table
+from puckline.session import materialize, run_dir
+from puckline.sources.tables import read_archive_json, read_table
 
 PREVIOUS_EVENT_COLUMNS = ["game_id", "event_idx", "last_event_type", "last_x", "last_y",
                           "last_clock_s", "last_angle", "time_from_last", "dist_from_last",
@@ -196,3 +196,48 @@ def serve_trained_model(spark: SparkSession, tables_dir: str,
         score_with_loaded(shots, model).select(
             F.lit(feed).alias("feed"), "game_id", "idx", F.lit(model_name).alias("model_name"),
             "goal_prob") for feed, shots in feeds.items()])
+
+
+CONTEXT_INPUTS = ("distance", "angle", "time_from_last", "dist_from_last", "rebound",
+                  "change_in_angle", "speed", "own_skaters", "opp_skaters", "powerplay_elapsed")
+
+
+def train_context_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit a goal model on the context features and one on distance and angle, save both, and
+    compare them on the test season.
+
+    Both see the same rows, those with every input. No running power play counts as 0 seconds.
+    """
+    out = run_dir(spark, "context_model")
+    shots = pipelines.shot_table(archive_jobs.plays(spark, tables_dir, ("start", "end")),
+                                 archive_jobs.side_table(spark, tables_dir), order="game")
+    rows = materialize(shots.withColumns({
+        "rebound": F.col("rebound").cast("int"),
+        "powerplay_elapsed": F.coalesce("powerplay_elapsed", F.lit(0))})
+        .select("split", "is_goal", *CONTEXT_INPUTS).dropna(subset=list(CONTEXT_INPUTS)))
+    train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
+    scored = []
+    for name, features in (("context", CONTEXT_INPUTS), ("simple_both", ("distance", "angle"))):
+        fitted = models.fit_logistic(train, features)
+        fitted.write().save(f"{out}/{name}")
+        scored.append(models.score(test, models.coefficients(fitted, name, features), name)
+                      .select("model_name", "is_goal", F.round("goal_prob", 9).alias("rounded"),
+                              "goal_prob"))
+    scored = reduce(DataFrame.unionByName, scored)
+    return (evaluation.accuracy(scored)
+            .join(evaluation.roc_auc(scored, score="rounded"), "model_name")
+            .select("model_name", F.lit(train.count()).alias("n_train"), F.col("n").alias("n_test"),
+                    "accuracy", F.col("auc").alias("roc_auc")))
+
+
+def load_json_game_folder(spark: SparkSession, folder: str, side_table: DataFrame,
+                          quarantine: str | None = None) -> DataFrame:
+    """All tidy plays of a folder of JSON game files, one document a file, as downloaded.
+
+    Broken and superseded files are set aside, and listed in the ``quarantine`` folder if given.
+    """
+    landed = read_archive_json(spark, folder)
+    if quarantine:
+        archive.quarantined_files(landed).write.mode("overwrite").parquet(quarantine)
+    plays = archive.nan_to_null(archive.explode_plays(archive.kept_games(landed)))
+    return pipelines.tidy_plays(plays, side_table).select(*pipelines.TIDY_COLUMNS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from puckline.sources import schemas
 
@@ -25,18 +26,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_archive_json(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Read a folder of landed archive-feed JSON files as archive_games rows.
 
-    Every file becomes one row, whatever its name, with ``source_file`` its path and
-    ``landed_ts`` its modification time; name filtering and deduplication happen downstream,
-    so ``.part`` or ``.tmp`` copies are visible to the quarantine.
+    Every file becomes one row, whatever its name, with ``source_file`` its path; name filtering
+    and deduplication happen downstream, so ``.part`` or ``.tmp`` copies are visible to the
+    quarantine. ``landed_ts`` is the document's own, else the file's modification time. A file
+    that is no whole document becomes a row without a game id.
     """
-    docs = (spark.read.schema(schemas.ARCHIVE_DOCUMENT)
+    fields = T.StructType([*schemas.ARCHIVE_DOCUMENT, T.StructField("landed_ts", T.TimestampType())])
+    docs = (spark.read.schema(fields)
             .option("multiLine", True).option("recursiveFileLookup", True)
             .option("mode", "PERMISSIVE")
             .json(landing_dir))
     return docs.select(
         F.col("_metadata.file_path").alias("source_file"),
         "gamePk",
-        F.col("_metadata.file_modification_time").alias("landed_ts"),
+        F.coalesce("landed_ts", "_metadata.file_modification_time").alias("landed_ts"),
         "gameData", "liveData")
 
 

@@ -83,3 +83,10 @@ def test_a_saved_model_scores_as_it_was_fitted(spark, tables):
         report_jobs.score_with_loaded(rows.drop("distance"), loaded)
     served = report_jobs.serve_trained_model(spark, tables)
     assert {r.feed for r in served.select("feed").distinct().collect()} == {"archive", "live"}
+
+
+def test_context_model_learns_from_the_same_rows(spark, tables):
+    rows = {r.model_name: r for r in report_jobs.train_context_model(spark, tables).collect()}
+    assert set(rows) == {"context", "simple_both"}
+    assert rows["context"].n_train == rows["simple_both"].n_train > 0
+    assert all(0 <= r.accuracy <= 1 for r in rows.values())
