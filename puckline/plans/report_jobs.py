@@ -226,7 +226,7 @@ def train_context_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = reduce(DataFrame.unionByName, scored)
     return (evaluation.accuracy(scored)
             .join(evaluation.roc_auc(scored, score="rounded"), "model_name")
-            .select("model_name", F.lit(train.count()).alias("n_train"), F.col("n").alias("n_test"),
+            .select("model_name", F.lit(train.count()).cast("long").alias("n_train"), F.col("n").alias("n_test"),
                     "accuracy", F.col("auc").alias("roc_auc")))
 
 
