@@ -148,7 +148,7 @@ def content_shares(lines: Lines, texts: int, model: LineModel) -> np.ndarray:
 
 
 def fit_line_model(texts: list[str | None], content: list[int], rounds: int = 300,
-                   step: float = 0.1, pull: float = 1e-3) -> LineModel:
+                   step: float = 0.3, pull: float = 1e-4) -> LineModel:
     """Fit the field by gradient ascent on its likelihood, the first 50 lines of each text.
 
     The labels of texts stand for those of their lines.
