@@ -7,7 +7,8 @@ too many to exchange, so neighbouring windows travel as runs (see ``fingerprints
 1. runs whose anchor occurs once hold no repeat and end here;
 2. runs whose whole hull occurs again repeat entirely;
 3. only runs at the edge of a repeat are left. Their symbols are fetched and their windows are
-   compared one by one.
+   compared one by one, run beside run with the same anchor. A passage in very many texts has more
+   such runs than one task can hold; fingerprints of their windows are counted instead.
 
 Texts are exchanged compressed. A run refers to its text by ``doc_id`` and a tag of the text, so
 repeated and missing ids do no harm.
@@ -34,6 +35,9 @@ _COUNT_BITS, _TAG_BITS = 12, 21
 WORD_BYTES = np.ones(256, bool)
 WORD_BYTES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 
+# So many runs with one anchor are compared in one task at most; the windows of more are counted.
+MOST_COMPARED = 20_000
+
 RUN_SCHEMA = "anchor long, hull long, doc_id long, place long"
 EDGE_SCHEMA = "anchor long, doc_id long, place long, symbols binary"
 
@@ -98,7 +102,8 @@ def mark_repeats(runs: DataFrame) -> DataFrame:
     """The runs that may hold repeats, with ``state``, what their fingerprints alone tell.
 
     1: some windows may repeat. 2: all repeat. 3: all repeat, and the run stands for its equals
-    when runs in state 1 with the same anchor are compared.
+    when runs in state 1 with the same anchor are compared. ``crowded`` tells that more than
+    ``MOST_COMPARED`` runs would meet in that comparison.
 
     ``runs`` is read twice, so it should be a stored table. Fingerprints are counted before they
     are exchanged, and the counts are joined back, which splits over tasks: a passage that fills
@@ -107,15 +112,17 @@ def mark_repeats(runs: DataFrame) -> DataFrame:
     hulls = runs.groupBy("anchor", "hull").agg(
         F.count("*").alias("equals"), F.min(F.struct("doc_id", "place")).alias("first"))
     anchors = hulls.groupBy(F.col("anchor").alias("a")).agg(
-        F.sum("equals").alias("total"), F.min("equals").alias("fewest")).filter("total > 1")
+        F.sum("equals").alias("total"), F.min("equals").alias("fewest"),
+        F.count("*").alias("compared")).filter("total > 1")
     known = (hulls.join(anchors, F.col("anchor") == F.col("a"))
              .select(F.col("anchor").alias("a"), F.col("hull").alias("h"), "equals", "first",
-                     (F.col("fewest") == 1).alias("edges")))
+                     (F.col("fewest") == 1).alias("edges"),
+                     (F.col("compared") > MOST_COMPARED).alias("crowded")))
     stands = F.col("edges") & F.struct("doc_id", "place").eqNullSafe(F.col("first"))
     return (runs.join(known, (F.col("anchor") == F.col("a")) & (F.col("hull") == F.col("h")))
             .select("anchor", "doc_id", "place",
                     F.when(F.col("equals") == 1, 1).when(stands, 3).otherwise(2)
-                    .cast("byte").alias("state")))
+                    .cast("byte").alias("state"), "crowded"))
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
@@ -156,8 +163,8 @@ def unpacked(rows: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[tuple[l
             ids, texts, places, size = [], [], [], 0
 
 
-def edge_repeats(docs: DataFrame, edges: DataFrame, symbols: Symbols) -> DataFrame:
-    """Compare the windows of edge runs one by one; returns ``doc_id`` and ``place`` of repeats."""
+def edge_symbols(docs: DataFrame, edges: DataFrame, symbols: Symbols) -> DataFrame:
+    """The edge runs with their anchors and all symbols that their windows cover."""
 
     def fetch(batches):
         for rows in batches:
@@ -183,15 +190,45 @@ def edge_repeats(docs: DataFrame, edges: DataFrame, symbols: Symbols) -> DataFra
                         [("anchor", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()),
                          ("symbols", pa.binary())]))
 
+    return with_places(docs, edges, "inner").mapInArrow(fetch, EDGE_SCHEMA)
+
+
+def edge_repeats(docs: DataFrame, edges: DataFrame, symbols: Symbols) -> DataFrame:
+    """Compare the windows of edge runs one by one; returns ``doc_id`` and ``place`` of repeats."""
+
     def compare(batches):
         for group in _whole_groups(batches):
             yield _repeats_within(group, symbols)
 
-    hulls = with_places(docs, edges, "inner").mapInArrow(fetch, EDGE_SCHEMA)
-    return (hulls.repartition("anchor").sortWithinPartitions("anchor")
+    return (edge_symbols(docs, edges, symbols).repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(compare, "doc_id long, place long"))
 
 
+def crowded_repeats(docs: DataFrame, edges: DataFrame, symbols: Symbols) -> DataFrame:
+    """What ``edge_repeats`` returns, for anchors with too many runs to compare in one task.
+
+    Every window leaves with its fingerprint. Fingerprints are counted before they are exchanged
+    and joined back, so neither a frequent anchor nor a frequent window gathers in one task.
+    """
+
+    def spread(batches):
+        for rows in batches:
+            place = rows.column(2).to_numpy()
+            run, inner, marks = _windows(place, rows.column(3).to_pylist(), symbols)
+            single = pack_places((place[run] >> (_COUNT_BITS + _TAG_BITS)) + inner, 1,
+                                 place[run] & ((1 << _TAG_BITS) - 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(marks.view(np.int64)), rows.column(1).take(pa.array(run)),
+                 pa.array(single)], ["mark", "doc_id", "place"])
+
+    path = run_dir(docs.sparkSession, "windows")
+    edge_symbols(docs, edges, symbols).mapInArrow(
+        spread, "mark long, doc_id long, place long").write.parquet(path)
+    windows = docs.sparkSession.read.parquet(path)
+    again = windows.groupBy(F.col("mark").alias("m")).count().filter("count > 1")
+    return windows.join(again, F.col("mark") == F.col("m")).select("doc_id", "place")
+
+
 def _symbol_values(pieces: list[bytes], symbols: Symbols) -> tuple[np.ndarray, np.ndarray]:
     width = 8 if symbols.words else 1
     joined = b"".join(pieces)
@@ -228,15 +265,20 @@ def _whole_groups(batches, rows_at_once: int = 20_000) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(kept)
 
 
-def _repeats_within(rows: pa.Table, symbols: Symbols) -> pa.RecordBatch:
-    place = rows.column("place").to_numpy()
-    starts, counts = place >> (_COUNT_BITS + _TAG_BITS), \
-        (place >> _TAG_BITS) & ((1 << _COUNT_BITS) - 1)
-    values, offsets = _symbol_values(rows.column("symbols").to_pylist(), symbols)
+def _windows(place: np.ndarray, pieces: list[bytes], symbols: Symbols) -> tuple[np.ndarray, ...]:
+    """Run, number in the run and fingerprint of every window of the runs."""
+    counts = (place >> _TAG_BITS) & ((1 << _COUNT_BITS) - 1)
+    values, offsets = _symbol_values(pieces, symbols)
     run = np.repeat(np.arange(len(place)), counts)
     inner = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = offsets[run] + inner
-    marks = Stretches(values).of(at, at + symbols.window)
+    return run, inner, Stretches(values).of(at, at + symbols.window)
+
+
+def _repeats_within(rows: pa.Table, symbols: Symbols) -> pa.RecordBatch:
+    place = rows.column("place").to_numpy()
+    starts = place >> (_COUNT_BITS + _TAG_BITS)
+    run, inner, marks = _windows(place, rows.column("symbols").to_pylist(), symbols)
     order = np.argsort(marks, kind="stable")
     same = marks[order][1:] == marks[order][:-1]
     repeated = np.zeros(len(marks), bool)
@@ -261,11 +303,16 @@ def repeated_places(docs: DataFrame, marked: DataFrame, symbols: Symbols) -> Dat
     The marked runs are stored, since both the whole repeats and the edges read them.
     """
     path = run_dir(docs.sparkSession, "repeats")
-    marked.select("doc_id", "place", "state").write.parquet(path)
+    marked.select("doc_id", "place", "state", "crowded").write.parquet(path)
     marked = docs.sparkSession.read.parquet(path)
     whole = marked.filter("state >= 2").select("doc_id", "place")
-    edges = marked.filter("state in (1, 3)").select("doc_id", "place")
-    return whole.unionByName(edge_repeats(docs, edges, symbols))
+    edges = marked.filter("state in (1, 3)")
+    places = whole.unionByName(edge_repeats(
+        docs, edges.filter("not crowded").select("doc_id", "place"), symbols))
+    crowded = edges.filter("crowded").select("doc_id", "place")
+    if crowded.isEmpty():
+        return places
+    return places.unionByName(crowded_repeats(docs, crowded, symbols))
 
 
 def covered(place: np.ndarray, tag: int, window: int) -> tuple[np.ndarray, np.ndarray]:
