@@ -122,14 +122,14 @@ def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int =
     without an id are matched under the name "null".
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("i"),
-                             "text")
+                             "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"),
                         F.lit(0).cast("long").alias("n_words"),
                         F.array().cast(MATCHES).alias("matches"))
     for block in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("i"), F.lit(blocks)) == block).collect()
+        own = items.filter(F.pmod(F.xxhash64("i", "text"), F.lit(blocks)) == block).collect()
         found = _search(found, [r.i for r in own], [r.text for r in own], window)
     return found.drop("text")
 
@@ -182,7 +182,7 @@ def summarise_matches(found: DataFrame) -> DataFrame:
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Drop the documents that hold a benchmark passage; the others keep all their columns."""
     place = docs.columns.index("text")
-    items = benchmark.select("item_id", "text")
+    items = benchmark.select("text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     for block in range(blocks):
