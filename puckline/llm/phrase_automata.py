@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from puckline.llm.fingerprints import merge_ranges, word_spans, word_values
 from puckline.llm.repeats import (WORD_BYTES, Symbols, covered, mark_repeats, repeated_places,
-                                  text_runs, text_tags, unpacked, with_places)
+                                  text_runs, unpacked, with_places)
 from puckline.session import run_dir
 
 OUT_SCHEMA = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
@@ -44,8 +44,8 @@ def remove_recurring_passages(docs: DataFrame, window: int = 35, gram: int = 12)
                 starts, ends, offsets = word_spans(batch, WORD_BYTES)
                 # Words get small numbers, equal for equal words of the shard.
                 numbers = np.unique(word_values(batch.data, starts, ends), return_inverse=True)[1]
-                tags, data = text_tags(batch), batch.data.tobytes()
-                automaton = _compile(numbers, offsets, found, tags, window)
+                data = batch.data.tobytes()
+                automaton = _compile(numbers, offsets, found, window)
                 out = []
                 for i, doc_id in enumerate(ids):
                     low, high = int(offsets[i]), int(offsets[i + 1])
@@ -65,11 +65,11 @@ def remove_recurring_passages(docs: DataFrame, window: int = 35, gram: int = 12)
     return with_places(docs, places, "left").mapInArrow(strip, OUT_SCHEMA)
 
 
-def _compile(numbers, offsets, found, tags, window):
+def _compile(numbers, offsets, found, window):
     """An automaton of the shard's passages, each as its sequence of word numbers."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
     for i, places in enumerate(found):
-        for start, end in zip(*covered(places, int(tags[i]), window)):
+        for start, end in zip(*covered(places, window)):
             low = int(offsets[i])
             automaton.add_word(tuple(numbers[low + start:low + end].tolist()))
     if len(automaton):

@@ -10,7 +10,7 @@ too many to exchange, so neighbouring windows travel as runs (see ``fingerprints
    compared one by one, run beside run with the same anchor. A passage in very many texts has more
    such runs than one task can hold; fingerprints of their windows are counted instead.
 
-Texts are exchanged compressed. A run refers to its text by ``doc_id`` and a tag of the text, so
+Texts are exchanged compressed. A run refers to its text by a hash of the id and the whole text, so
 repeated and missing ids do no harm.
 """
 
@@ -30,16 +30,16 @@ from puckline.llm.fingerprints import (SLICE_BYTES, Batch, Stretches, Runs, batc
                                        word_values)
 from puckline.session import run_dir
 
-# A place packs a run's start (31 bits), its number of windows (12) and its text's tag (21).
-_COUNT_BITS, _TAG_BITS = 12, 21
+# A place packs a run's start and, in its low bits, its number of windows.
+_COUNT_BITS = 12
 WORD_BYTES = np.ones(256, bool)
 WORD_BYTES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 
 # So many runs with one anchor are compared in one task at most; the windows of more are counted.
 MOST_COMPARED = 20_000
 
-RUN_SCHEMA = "anchor long, hull long, doc_id long, place long"
-EDGE_SCHEMA = "anchor long, doc_id long, place long, symbols binary"
+RUN_SCHEMA = "anchor long, hull long, text_id long, place long"
+EDGE_SCHEMA = "anchor long, text_id long, place long, symbols binary"
 
 
 @dataclass(frozen=True)
@@ -62,22 +62,18 @@ class Symbols:
         return window_runs(*self.cut(batch), self.window, self.gram)
 
 
-def text_tags(batch: Batch) -> np.ndarray:
-    """A short tag of each text, telling apart texts that share an id."""
-    ends = batch.offsets
-    sums = np.concatenate([[0], np.cumsum(batch.data.astype(np.uint64))]).astype(np.uint64)
-    tags = (sums[ends[1:]] - sums[ends[:-1]]) * np.uint64(31) + np.diff(ends).astype(np.uint64)
-    return (tags & np.uint64((1 << _TAG_BITS) - 1)).astype(np.int64)
+def text_id():
+    """A key of a row's id and whole text together, so that texts which share an id stay apart."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("binary")).alias("text_id")
 
 
-def pack_places(start, count, tag) -> np.ndarray:
-    return (start << (_COUNT_BITS + _TAG_BITS)) | (count << _TAG_BITS) | tag
+def pack_places(start, count) -> np.ndarray:
+    return (start << _COUNT_BITS) | count
 
 
-def unpack_places(place: np.ndarray, tag: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and window counts of the places that belong to the text with this tag."""
-    place = place[(place & ((1 << _TAG_BITS) - 1)) == tag]
-    return place >> (_COUNT_BITS + _TAG_BITS), (place >> _TAG_BITS) & ((1 << _COUNT_BITS) - 1)
+def unpack_places(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and window counts of places."""
+    return place >> _COUNT_BITS, place & ((1 << _COUNT_BITS) - 1)
 
 
 def text_runs(docs: DataFrame, symbols: Symbols) -> DataFrame:
@@ -86,16 +82,15 @@ def text_runs(docs: DataFrame, symbols: Symbols) -> DataFrame:
     def cut(batches):
         for rows in batches:
             for part, batch in text_slices(rows.column(1)):
-                ids, tags = rows.column(0)[part], text_tags(batch)
+                ids = rows.column(0)[part]
                 for run in symbols.runs(batch):
-                    place = pack_places(run.start, run.count, tags[run.text])
+                    place = pack_places(run.start, run.count)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(run.anchor.view(np.int64)), pa.array(run.hull.view(np.int64)),
                          ids.take(pa.array(run.text)), pa.array(place)],
-                        ["anchor", "hull", "doc_id", "place"])
+                        ["anchor", "hull", "text_id", "place"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(cut, RUN_SCHEMA))
+    return docs.select(text_id(), F.col("text").cast("binary")).mapInArrow(cut, RUN_SCHEMA)
 
 
 def mark_repeats(runs: DataFrame) -> DataFrame:
@@ -110,7 +105,7 @@ def mark_repeats(runs: DataFrame) -> DataFrame:
     a third of the corpus does not gather in one of them.
     """
     hulls = runs.groupBy("anchor", "hull").agg(
-        F.count("*").alias("equals"), F.min(F.struct("doc_id", "place")).alias("first"))
+        F.count("*").alias("equals"), F.min(F.struct("text_id", "place")).alias("first"))
     anchors = hulls.groupBy(F.col("anchor").alias("a")).agg(
         F.sum("equals").alias("total"), F.min("equals").alias("fewest"),
         F.count("*").alias("compared")).filter("total > 1")
@@ -118,33 +113,35 @@ def mark_repeats(runs: DataFrame) -> DataFrame:
              .select(F.col("anchor").alias("a"), F.col("hull").alias("h"), "equals", "first",
                      (F.col("fewest") == 1).alias("edges"),
                      (F.col("compared") > MOST_COMPARED).alias("crowded")))
-    stands = F.col("edges") & F.struct("doc_id", "place").eqNullSafe(F.col("first"))
+    stands = F.col("edges") & F.struct("text_id", "place").eqNullSafe(F.col("first"))
     return (runs.join(known, (F.col("anchor") == F.col("a")) & (F.col("hull") == F.col("h")))
-            .select("anchor", "doc_id", "place",
+            .select("anchor", "text_id", "place",
                     F.when(F.col("equals") == 1, 1).when(stands, 3).otherwise(2)
                     .cast("byte").alias("state"), "crowded"))
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the text as a Zstandard frame, for exchanges; NULL stays NULL."""
+    """``doc_id``, ``text_id`` and the text as a Zstandard frame, for exchanges; NULL stays NULL."""
 
     def pack(batches):
         press = zstandard.ZstdCompressor(level=3)
         for rows in batches:
-            packed = [None if t is None else press.compress(t) for t in rows.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(packed, pa.binary())],
-                                             ["doc_id", "packed"])
+            packed = [None if t is None else press.compress(t) for t in rows.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), rows.column(1), pa.array(packed, pa.binary())],
+                ["doc_id", "text_id", "packed"])
+
+    return (docs.select(F.col("doc_id").cast("long"), text_id(), F.col("text").cast("binary"))
+            .mapInArrow(pack, "doc_id long, text_id long, packed binary"))
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(pack, "doc_id long, packed binary"))
 
+def with_places(docs: DataFrame, places: DataFrame, how: str, name: str = "doc_id") -> DataFrame:
+    """Join the packed texts, named by ``doc_id`` or ``text_id``, with the places found in them.
 
-def with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Join the packed texts with the lists of places found in them."""
-    lists = (places.groupBy(F.col("doc_id").alias("place_id"))
-             .agg(F.collect_list("place").alias("places")))
-    return (packed_texts(docs).join(lists, F.col("doc_id").eqNullSafe(F.col("place_id")), how)
-            .select("doc_id", "packed", "places"))
+    Rows equal in id and text have the same places, which are collected once.
+    """
+    lists = places.groupBy("text_id").agg(F.collect_set("place").alias("places"))
+    return packed_texts(docs).join(lists, "text_id", how).select(name, "packed", "places")
 
 
 def unpacked(rows: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[tuple[list, Batch, list]]:
@@ -170,38 +167,34 @@ def edge_symbols(docs: DataFrame, edges: DataFrame, symbols: Symbols) -> DataFra
         for rows in batches:
             for ids, batch, places in unpacked(rows):
                 values, offsets = symbols.cut(batch)
-                tags = text_tags(batch)
-                out = {"anchor": [], "doc_id": [], "place": [], "symbols": []}
+                out = {"anchor": [], "text_id": [], "place": [], "symbols": []}
                 for i, wanted in enumerate(places):
-                    start, count = unpack_places(wanted, int(tags[i]))
-                    if not len(start):
-                        continue
+                    start, count = unpack_places(wanted)
                     for s, n in zip(start.tolist(), count.tolist()):
                         low = int(offsets[i]) + s
                         high = low + n + symbols.window - 1
                         out["symbols"].append(values(low, high).tobytes() if symbols.words
                                               else batch.data[low:high].tobytes())
-                        out["doc_id"].append(ids[i])
-                        out["place"].append((s << (_COUNT_BITS + _TAG_BITS)) | (n << _TAG_BITS)
-                                            | int(tags[i]))
+                        out["text_id"].append(ids[i])
+                        out["place"].append(pack_places(s, n))
                 if out["place"]:
                     out["anchor"] = _anchors_of(out["symbols"], symbols)
                     yield pa.RecordBatch.from_pydict(out, pa.schema(
-                        [("anchor", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()),
+                        [("anchor", pa.int64()), ("text_id", pa.int64()), ("place", pa.int64()),
                          ("symbols", pa.binary())]))
 
-    return with_places(docs, edges, "inner").mapInArrow(fetch, EDGE_SCHEMA)
+    return with_places(docs, edges, "inner", "text_id").mapInArrow(fetch, EDGE_SCHEMA)
 
 
 def edge_repeats(docs: DataFrame, edges: DataFrame, symbols: Symbols) -> DataFrame:
-    """Compare the windows of edge runs one by one; returns ``doc_id`` and ``place`` of repeats."""
+    """Compare the windows of edge runs one by one; returns ``text_id`` and ``place`` of repeats."""
 
     def compare(batches):
         for group in _whole_groups(batches):
             yield _repeats_within(group, symbols)
 
     return (edge_symbols(docs, edges, symbols).repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(compare, "doc_id long, place long"))
+            .mapInArrow(compare, "text_id long, place long"))
 
 
 def crowded_repeats(docs: DataFrame, edges: DataFrame, symbols: Symbols) -> DataFrame:
@@ -215,18 +208,17 @@ def crowded_repeats(docs: DataFrame, edges: DataFrame, symbols: Symbols) -> Data
         for rows in batches:
             place = rows.column(2).to_numpy()
             run, inner, marks = _windows(place, rows.column(3).to_pylist(), symbols)
-            single = pack_places((place[run] >> (_COUNT_BITS + _TAG_BITS)) + inner, 1,
-                                 place[run] & ((1 << _TAG_BITS) - 1))
+            single = pack_places(unpack_places(place)[0][run] + inner, 1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(marks.view(np.int64)), rows.column(1).take(pa.array(run)),
-                 pa.array(single)], ["mark", "doc_id", "place"])
+                 pa.array(single)], ["mark", "text_id", "place"])
 
     path = run_dir(docs.sparkSession, "windows")
     edge_symbols(docs, edges, symbols).mapInArrow(
-        spread, "mark long, doc_id long, place long").write.parquet(path)
+        spread, "mark long, text_id long, place long").write.parquet(path)
     windows = docs.sparkSession.read.parquet(path)
     again = windows.groupBy(F.col("mark").alias("m")).count().filter("count > 1")
-    return windows.join(again, F.col("mark") == F.col("m")).select("doc_id", "place")
+    return windows.join(again, F.col("mark") == F.col("m")).select("text_id", "place")
 
 
 def _symbol_values(pieces: list[bytes], symbols: Symbols) -> tuple[np.ndarray, np.ndarray]:
@@ -267,7 +259,7 @@ def _whole_groups(batches, rows_at_once: int = 20_000) -> Iterator[pa.Table]:
 
 def _windows(place: np.ndarray, pieces: list[bytes], symbols: Symbols) -> tuple[np.ndarray, ...]:
     """Run, number in the run and fingerprint of every window of the runs."""
-    counts = (place >> _TAG_BITS) & ((1 << _COUNT_BITS) - 1)
+    counts = unpack_places(place)[1]
     values, offsets = _symbol_values(pieces, symbols)
     run = np.repeat(np.arange(len(place)), counts)
     inner = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -277,7 +269,7 @@ def _windows(place: np.ndarray, pieces: list[bytes], symbols: Symbols) -> tuple[
 
 def _repeats_within(rows: pa.Table, symbols: Symbols) -> pa.RecordBatch:
     place = rows.column("place").to_numpy()
-    starts = place >> (_COUNT_BITS + _TAG_BITS)
+    starts = unpack_places(place)[0]
     run, inner, marks = _windows(place, rows.column("symbols").to_pylist(), symbols)
     order = np.argsort(marks, kind="stable")
     same = marks[order][1:] == marks[order][:-1]
@@ -289,12 +281,11 @@ def _repeats_within(rows: pa.Table, symbols: Symbols) -> pa.RecordBatch:
     after = np.r_[repeated[1:] & (run[1:] == run[:-1]), False] if len(run) else repeated
     first, last = np.flatnonzero(repeated & ~before), np.flatnonzero(repeated & ~after)
     owner = run[first]
-    found = pack_places(starts[owner] + inner[first], last - first + 1,
-                        place[owner] & ((1 << _TAG_BITS) - 1))
-    ids = rows.column("doc_id").combine_chunks().take(pa.array(owner))
+    found = pack_places(starts[owner] + inner[first], last - first + 1)
+    ids = rows.column("text_id").combine_chunks().take(pa.array(owner))
     if isinstance(ids, pa.ChunkedArray):
         ids = ids.combine_chunks()
-    return pa.RecordBatch.from_arrays([ids, pa.array(found)], ["doc_id", "place"])
+    return pa.RecordBatch.from_arrays([ids, pa.array(found)], ["text_id", "place"])
 
 
 def repeated_places(docs: DataFrame, marked: DataFrame, symbols: Symbols) -> DataFrame:
@@ -303,19 +294,19 @@ def repeated_places(docs: DataFrame, marked: DataFrame, symbols: Symbols) -> Dat
     The marked runs are stored, since both the whole repeats and the edges read them.
     """
     path = run_dir(docs.sparkSession, "repeats")
-    marked.select("doc_id", "place", "state", "crowded").write.parquet(path)
+    marked.select("text_id", "place", "state", "crowded").write.parquet(path)
     marked = docs.sparkSession.read.parquet(path)
-    whole = marked.filter("state >= 2").select("doc_id", "place")
+    whole = marked.filter("state >= 2").select("text_id", "place")
     edges = marked.filter("state in (1, 3)")
     places = whole.unionByName(edge_repeats(
-        docs, edges.filter("not crowded").select("doc_id", "place"), symbols))
-    crowded = edges.filter("crowded").select("doc_id", "place")
+        docs, edges.filter("not crowded").select("text_id", "place"), symbols))
+    crowded = edges.filter("crowded").select("text_id", "place")
     if crowded.isEmpty():
         return places
     return places.unionByName(crowded_repeats(docs, crowded, symbols))
 
 
-def covered(place: np.ndarray, tag: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+def covered(place: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The symbol ranges that the repeated windows of one text cover."""
-    start, count = unpack_places(place, tag)
+    start, count = unpack_places(place)
     return merge_ranges(start, start + count + window - 1)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from puckline.llm.repeats import (Symbols, covered, mark_repeats, repeated_places, text_runs,
-                                  text_tags, unpacked, with_places)
+                                  unpacked, with_places)
 from puckline.session import run_dir
 
 OUT_SCHEMA = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
@@ -69,10 +69,10 @@ def remove_repeated_bytes(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     def strip(batches):
         for rows in batches:
             for ids, batch, places in unpacked(rows):
-                tags, out = text_tags(batch), []
+                out = []
                 for i, doc_id in enumerate(ids):
                     text = batch.data[batch.offsets[i]:batch.offsets[i + 1]]
-                    start, end = covered(places[i], int(tags[i]), window)
+                    start, end = covered(places[i], window)
                     kept = _without(text, start, end)
                     out.append((doc_id, len(text), len(text) - len(kept), len(start),
                                 hashlib.sha256(kept).hexdigest(), kept))
