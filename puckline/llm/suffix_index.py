@@ -5,7 +5,7 @@ the suffixes that start at content-chosen anchors, about one in eighty bytes; eq
 always choose equal anchors, so no long match is missed. Each new batch of documents gets
 its own array, each shard of it sorted by anchor. Arrays of equal level are merged into one of the
 next level, so that ``n`` batches leave about ``log2(n)`` arrays and each entry is rewritten as
-rarely. One merge scan over the arrays marks the entries whose strings occur again.
+rarely. Fingerprints are counted over all arrays to mark the entries whose strings occur again.
 
 Levels are Parquet folders under the index's folder; ``levels`` is the list to keep between runs.
 """
