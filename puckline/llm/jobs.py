@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puckline.llm import (benchmark_suffixes, bpe, compression_toxicity, credentials,
-                          order_minhash, phrase_automata, quality_crf, slot_sharding,
-                          suffix_index, warc_bundles)
+                          order_minhash, periodic_runs, phrase_automata, quality_crf,
+                          slot_sharding, source_mixing, suffix_index, warc_bundles)
 from puckline.session import materialize, run_dir
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SHARDS = 16
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -111,3 +112,33 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     marked = warc_bundles.mark_revisits(corpus_table(spark, tables_dir, "pages"))
     warc_bundles.write_bundles(marked, f"{folder}/bundles").write.parquet(f"{folder}/index")
     return warc_bundles.read_bundles(spark.read.parquet(f"{folder}/index"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Longest periodic run of every document, and digests of all its runs and of the words left.
+
+    Of runs of one length the earliest counts, then that of the smallest period. Without a run the
+    longest one's columns are NULL.
+    """
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r.length).alias("order"), r.start.alias("start"), r.period.alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(
+        ",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.order")).alias("length"), F.col("longest.period").alias("period"),
+        F.expr("-1000 * longest.order div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document enter a mix of all sources by weight."""
+    measured = materialize(source_mixing.measured_documents(
+        corpus_table(spark, tables_dir, "documents")))
+    weighted = source_mixing.cycled_weights(source_mixing.source_sizes(measured), SOURCE_WEIGHTS)
+    plan = source_mixing.mixing_plan(measured, source_mixing.source_targets(weighted))
+    return source_mixing.planned_documents(measured, plan).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+        "source", "copies")
