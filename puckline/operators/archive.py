@@ -3,8 +3,9 @@
 Landed files repeat games (retries, partial downloads, re-landings). The winner of a game is
 chosen on the light columns only (game id, landing time, file name) with a partial
 aggregation, so a game landed thousands of times is reduced inside each map task before any
-shuffle, and the heavy payloads are then filtered by file name, a unique key that spreads
-evenly. Plays are flattened with ``posexplode`` inside each game row: no shuffle.
+shuffle. Plays are flattened with ``posexplode`` inside each game row, and only then compared with
+the winners: an exchange, if the winners are too many to broadcast, moves the few columns of each
+play that a job reads, never a whole document.
 """
 
 from __future__ import annotations
@@ -36,8 +37,30 @@ def winning_files(archive: DataFrame) -> DataFrame:
             .select("gamePk", F.col("w.source_file").alias("source_file")))
 
 
+def only_kept(rows: DataFrame, archive: DataFrame) -> DataFrame:
+    """Those of some rows (``game_id``, ``source_file``) that come from their game's kept file.
+
+    A game has one winner, so rows never multiply. The rows should hold only what is needed.
+    """
+    winners = winning_files(archive).select(F.col("gamePk").alias("game_id"), "source_file")
+    return rows.join(winners, ["game_id", "source_file"])
+
+
+def kept_plays(archive: DataFrame, extra: tuple[str, ...] = (), roles: tuple[str, ...] = ()) -> DataFrame:
+    """All plays of the kept files, NaN coordinates as NULL; ``extra`` as in ``explode_plays``.
+
+    ``roles`` adds the id of the last listed player of each role.
+    """
+    more = tuple(dict.fromkeys((*extra, "source_file", *(("players",) if roles else ()))))
+    plays = explode_plays(valid_game_files(archive), more)
+    if roles:
+        plays = pivot_player_roles(plays, roles, ("id",), keep_players="players" in extra)
+    plays = only_kept(nan_to_null(plays), archive)
+    return plays if "source_file" in extra else plays.drop("source_file")
+
+
 def kept_games(archive: DataFrame) -> DataFrame:
-    """The archive rows of the kept file of each game."""
+    """The archive rows of the kept file of each game, as whole documents."""
     return valid_game_files(archive).join(winning_files(archive), ["gamePk", "source_file"],
                                           "left_semi")
 

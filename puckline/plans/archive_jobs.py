@@ -17,13 +17,16 @@ from puckline.sources.tables import read_table
 
 # ---------------------------------------------------------------- shared building blocks
 
-def kept_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return archive.kept_games(read_table(spark, tables_dir, "archive_games"))
+def kept_games(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:
+    """``game_id`` and the given columns of each game's kept file."""
+    games = read_table(spark, tables_dir, "archive_games")
+    narrow = archive.valid_game_files(games).select(F.col("gamePk").alias("game_id"), "source_file", *columns)
+    return archive.only_kept(narrow, games).drop("source_file")
 
 
 def plays(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """All plays of the kept games, with NaN coordinates read as NULL."""
-    return archive.nan_to_null(archive.explode_plays(kept_games(spark, tables_dir), extra))
+    return archive.kept_plays(read_table(spark, tables_dir, "archive_games"), extra)
 
 
 def side_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +74,8 @@ def train_shot_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_archive_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per kept game file; the rest go to ``archive_quarantine``."""
-    return archive.game_summary(kept_games(spark, tables_dir))
+    games = read_table(spark, tables_dir, "archive_games")
+    return archive.only_kept(archive.game_summary(archive.valid_game_files(games)), games)
 
 
 # What read_archive_games returns, in DuckDB SQL over the stored tables.
@@ -150,7 +154,7 @@ FROM raw"""
 # ---------------------------------------------------------------- per-play columns
 
 def season_and_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = kept_games(spark, tables_dir).select(F.col("gamePk").alias("game_id"))
+    games = kept_games(spark, tables_dir)
     return games.select("game_id", clock.season_of(F.col("game_id")).alias("season"),
                         clock.game_type_of(F.col("game_id")).alias("game_type"))
 
@@ -162,7 +166,7 @@ SELECT gamePk AS game_id, substr(CAST(gamePk AS VARCHAR), 1, 4) AS season,
 
 
 def season_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = kept_games(spark, tables_dir).select(F.col("gamePk").alias("game_id"))
+    games = kept_games(spark, tables_dir)
     return pipelines.with_season_split(games).select("game_id", "split")
 
 
@@ -177,10 +181,8 @@ SELECT game_id, split FROM (
 
 
 def game_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = kept_games(spark, tables_dir).select(
-        F.col("gamePk").alias("game_id"),
-        F.col("gameData.datetime.dateTime").alias("start"),
-        F.col("gameData.datetime.endDateTime").alias("end"))
+    games = kept_games(spark, tables_dir, F.col("gameData.datetime.dateTime").alias("start"),
+                       F.col("gameData.datetime.endDateTime").alias("end"))
     return pipelines.with_game_times(games).select("game_id", "game_seconds", "duration_s")
 
 
@@ -446,11 +448,6 @@ SHOTS_ONLY_SQL = "WITH " + feed_sql.PLAYS + """
 SELECT game_id, event_idx, event_type FROM plays WHERE event_type IN ('SHOT', 'GOAL')"""
 
 
-def shot_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shot table of both splits (the written job is ``shot_dataset_job``)."""
-    return shots(spark, tables_dir)
-
-
 def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     from puckline.operators.models import complete_cases as complete
     return complete(train_shot_geometry(spark, tables_dir)).select(
@@ -464,13 +461,16 @@ WHERE distance IS NOT NULL AND angle IS NOT NULL AND is_goal IS NOT NULL"""
 
 
 def export_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shot table with player roles, player names, links and descriptors dropped."""
-    carry = ("players", "description", "team_link", "team_tri", "secondary_type")
-    shot_rows = pipelines.shot_table(plays(spark, tables_dir, ("start", "end") + carry[:3]),
-                                     side_table(spark, tables_dir), carry=carry)
-    with_roles = archive.pivot_player_roles(shot_rows)
-    return profile.export_columns(with_roles).select("game_id", "event_idx", "Winner_id",
-                                                      "Loser_id")
+    """Shot table with player roles, player names, links and descriptors dropped.
+
+    The ids of the players are picked inside each game's row, before any exchange.
+    """
+    carry = ("description", "team_link", "team_tri", "secondary_type", *profile.KEPT_ROLE_IDS)
+    rows = archive.kept_plays(read_table(spark, tables_dir, "archive_games"),
+                              ("start", "end", "description", "team_link"),
+                              roles=tuple(name.removesuffix("_id") for name in profile.KEPT_ROLE_IDS))
+    shot_rows = pipelines.shot_table(rows, side_table(spark, tables_dir), carry=carry)
+    return profile.export_columns(shot_rows).select("game_id", "event_idx", *profile.KEPT_ROLE_IDS)
 
 
 # What export_columns returns, in DuckDB SQL: the shot rows' last listed Winner and Loser.

@@ -239,5 +239,4 @@ def load_json_game_folder(spark: SparkSession, folder: str, side_table: DataFram
     landed = read_archive_json(spark, folder)
     if quarantine:
         archive.quarantined_files(landed).write.mode("overwrite").parquet(quarantine)
-    plays = archive.nan_to_null(archive.explode_plays(archive.kept_games(landed)))
-    return pipelines.tidy_plays(plays, side_table).select(*pipelines.TIDY_COLUMNS)
+    return pipelines.tidy_plays(archive.kept_plays(landed), side_table).select(*pipelines.TIDY_COLUMNS)
