@@ -16,9 +16,10 @@ from puckline.functions import flags, geometry
 SNAPSHOT_KEY = ("game_id", "snapshot_ts", "received_ts")
 
 
-def valid_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Snapshots with a game id (failed payloads dropped), rows equal in every column once."""
-    return snapshots.where(F.col("id").isNotNull()).dropDuplicates()
+def with_payload_digest(snapshots: DataFrame) -> DataFrame:
+    """Snapshots with a game id and a digest of the whole payload, which tells repeats apart."""
+    return snapshots.where(F.col("id").isNotNull()).withColumn(
+        "payload", F.sha2(F.to_json(F.struct(*snapshots.columns)), 256))
 
 
 def snapshot_summaries(snapshots: DataFrame) -> DataFrame:
@@ -26,9 +27,16 @@ def snapshot_summaries(snapshots: DataFrame) -> DataFrame:
 
     A digest of the payload stands for it, so no play list is exchanged.
     """
-    named = snapshots.where(F.col("id").isNotNull()).withColumn(
-        "payload", F.sha2(F.to_json(F.struct(*snapshots.columns)), 256))
-    return snapshot_summary(named, "payload").dropDuplicates().drop("payload")
+    return snapshot_summary(with_payload_digest(snapshots), "payload").dropDuplicates().drop("payload")
+
+
+def distinct_snapshot_shots(snapshots: DataFrame) -> DataFrame:
+    """The shots of every valid snapshot, exact repeats of a snapshot once.
+
+    Shots are cut from each snapshot in its own row; only they and the payload's digest are exchanged.
+    """
+    shots = snapshot_shots(with_payload_digest(snapshots), more=("payload",))
+    return shots.dropDuplicates([*SNAPSHOT_KEY, "payload", "shot_idx"]).drop("payload")
 
 
 def failed_payloads(snapshots: DataFrame) -> DataFrame:
@@ -74,12 +82,13 @@ def _event_type(kind: Column) -> Column:
     return out
 
 
-def snapshot_shots(snapshots: DataFrame, kinds=tuple(flags.LIVE_SHOT_KINDS)) -> DataFrame:
+def snapshot_shots(snapshots: DataFrame, kinds=tuple(flags.LIVE_SHOT_KINDS),
+                   more: tuple[str, ...] = ()) -> DataFrame:
     """One row per shot-like play of each snapshot, with both teams and the snapshot period.
 
     ``shot_idx`` is the play's position among the snapshot's shots; ``first_side`` is the
     zone-implied side of the snapshot's first shot (for neutral-zone fills). A snapshot
-    without shots gives no rows.
+    without shots gives no rows. ``more`` names further columns to carry.
     """
     shots = shot_plays(F.col("plays"), kinds)
     first = F.try_element_at(shots, F.lit(1))
@@ -94,7 +103,7 @@ def snapshot_shots(snapshots: DataFrame, kinds=tuple(flags.LIVE_SHOT_KINDS)) ->
         F.col("awayTeam.id").alias("away_team_id"),
         F.col("awayTeam.name.default").alias("away_team_name"),
         F.col("awayTeam.abbrev").alias("away_abbrev"),
-        first_side.alias("first_side"),
+        first_side.alias("first_side"), *more,
         F.posexplode(shots).alias("shot_idx", "p"))
     return exploded.select(
         "game_id", "snapshot_ts", "received_ts", F.col("shot_idx").cast("int"), "period",
@@ -105,7 +114,7 @@ def snapshot_shots(snapshots: DataFrame, kinds=tuple(flags.LIVE_SHOT_KINDS)) ->
         F.col("p.details.zoneCode").alias("zone_code"),
         F.col("p.situationCode").alias("situation_code"),
         "home_team_id", "home_team_name", "home_abbrev",
-        "away_team_id", "away_team_name", "away_abbrev", "first_side")
+        "away_team_id", "away_team_name", "away_abbrev", "first_side", *more)
 
 
 LIVE_SHOT_COLUMNS = ["game_id", "snapshot_ts", "received_ts", "shot_idx", "period",

@@ -90,15 +90,24 @@ def goal_rate_histogram(values: DataFrame, col: str, bins: int = 8) -> DataFrame
 
 
 def goal_rate_by_bin(values: DataFrame, features=("distance", "angle"), bins: int = 8) -> DataFrame:
-    """Goal rate per bin of each feature, each feature binned over its own range."""
-    parts = []
-    for feature in features:
-        hist = goal_rate_histogram(values, feature, bins)
-        parts.append(hist.select(F.lit(feature).alias("feature"), "bin", "shots", "goal_rate"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Goal rate per bin of each feature, each feature binned over its own range.
+
+    The values are computed once for all features, and one aggregate counts them.
+    """
+    rows = materialize(values.select(*[F.col(f).cast("double").alias(f) for f in features],
+                                     F.col("is_goal").eqNullSafe(1).cast("int").alias("_goal")))
+    ranges = {feature: histogram_range(rows, feature) for feature in features}
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(feature).alias("feature"), F.col(feature).alias("_v"),
+                 bounds["lo"].alias("lo"), bounds["hi"].alias("hi")) for feature, bounds in ranges.items()]))
+    binned = with_bin_index(rows.select("_goal", entries.alias("e")).select("_goal", "e.*")
+                            .where(F.col("_v").isNotNull()), "_v", "lo", "hi", bins, "bin")
+    counts = binned.groupBy("feature", "bin").agg(F.count("*").alias("n"), F.sum("_goal").alias("_goals"))
+    every = values.sparkSession.range(bins).select(
+        F.explode(F.array(*map(F.lit, features))).alias("feature"), F.col("id").cast("int").alias("bin"))
+    return every.join(counts, ["feature", "bin"], "left").select(
+        "feature", "bin", F.coalesce("n", F.lit(0)).cast("bigint").alias("shots"),
+        F.try_divide("_goals", "n").alias("goal_rate"))
 
 
 def joint_histogram(values: DataFrame, x: str, y: str, x_bins: int = 10,

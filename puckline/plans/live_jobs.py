@@ -52,8 +52,7 @@ SELECT count(*) AS n_failed FROM live_snapshots WHERE id IS NULL"""
 
 
 def live_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live.snapshot_shots(live.valid_snapshots(snapshots(spark, tables_dir))) \
-        .select(*live.LIVE_SHOT_COLUMNS)
+    return live.distinct_snapshot_shots(snapshots(spark, tables_dir)).select(*live.LIVE_SHOT_COLUMNS)
 
 
 # What live_shots returns, in DuckDB SQL over the stored tables.
