@@ -10,7 +10,7 @@ subquery, every value is binned in its own row, counts are partial aggregates, a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from puckline.operators.archive import PLAYER_ROLES
@@ -110,6 +110,40 @@ def goal_rate_by_bin(values: DataFrame, features=("distance", "angle"), bins: in
         F.try_divide("_goals", "n").alias("goal_rate"))
 
 
+def range_drift(shots: DataFrame, features: tuple[str, ...], bins: int = 8) -> DataFrame:
+    """Counts, shares and goal rates of two feeds over the range that the first one covers.
+
+    ``feed`` is ``train`` or ``live``. Bins 1 to ``bins`` divide the range of the training values
+    evenly; bin 0 lies below it and the last one above, open to the outside. Every bin appears. Rows
+    without a value are left out for that feature; without training values there are no rows.
+    """
+    entries = shots.select("feed", "is_goal", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).alias("v")) for f in features])).alias("e")) \
+        .select("feed", "is_goal", "e.*").where("v is not null")
+    # One row for each feature.
+    ranges = entries.where("feed = 'train'").groupBy("feature").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    lo, hi, v = F.col("lo"), F.col("hi"), F.col("v")
+    inside = with_bin_index(entries.join(F.broadcast(ranges), "feature")
+                            .withColumn("top", F.when(hi > lo, hi)), "v", "lo", "top", bins, "bin")
+    placed = inside.withColumn("bin", F.when(v < lo, 0).when(v > hi, bins + 1)
+                               .otherwise(F.coalesce(F.col("bin") + 1, F.lit(bins))))
+    feeds = ("train", "live")
+    counts = placed.groupBy("feature", "bin").agg(*[
+        made for feed in feeds for made in (
+            F.count_if(F.col("feed") == feed).alias(f"{feed}_shots"),
+            F.sum(F.when(F.col("feed") == feed, F.col("is_goal"))).alias(f"{feed}_goals"))])
+    k = F.col("bin")
+    edges = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins + 1)))).select(
+        "feature", "bin", F.when(k > 0, _edge(k - 1, lo, hi, bins)).alias("lo"),
+        F.when(k <= bins, _edge(k, lo, hi, bins)).alias("hi"))
+    rows = edges.join(counts, ["feature", "bin"], "left").fillna(0, [f"{feed}_shots" for feed in feeds])
+    every = Window.partitionBy("feature")
+    return rows.select(
+        "feature", "bin", "lo", "hi", *[f"{feed}_shots" for feed in feeds],
+        *[F.try_divide(f"{feed}_shots", F.sum(f"{feed}_shots").over(every)).alias(f"{feed}_share") for feed in feeds],
+        *[F.try_divide(f"{feed}_goals", f"{feed}_shots").alias(f"{feed}_goal_rate") for feed in feeds])
+
+
 def joint_histogram(values: DataFrame, x: str, y: str, x_bins: int = 10,
                     y_bins: int = 10) -> DataFrame:
     """Two-dimensional counts with both marginals (rows whose other bin is NULL).

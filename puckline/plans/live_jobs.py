@@ -267,6 +267,19 @@ LIVE_SCORING_STREAM_SQL = SCORED_FIRST_SEEN + """
 SELECT """ + ", ".join(SCORING_COLUMNS) + ", goal_prob FROM scored"
 
 
+def score_landed(spark: SparkSession, tables_dir: str, landing: str, out_dir: str,
+                 model_name: str = models.DEFAULT_MODEL) -> DataFrame:
+    """Score what landed since the last run with a stored model, and return all scored shots.
+
+    The stream goes on from ``out_dir``, also with another model: then only shots not seen before
+    are scored with it. An unknown name is an error, and nothing is written.
+    """
+    model = simple_both(spark, tables_dir, model_name)
+    scored_path, _ = live_stream.run_live_scoring(spark, landing, model, out_dir, model_name=model_name)
+    return live_stream.current_shots(spark, scored_path).select(
+        "game_id", "shot_idx", "event_type", "distance", "angle", "model_name", "goal_prob")
+
+
 def stream_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, board_path = _live_scoring(spark, tables_dir)
     return live_stream.current_scoreboard(spark, board_path)

@@ -44,18 +44,32 @@ def read_archive_json(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def read_live_json(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Read a folder of landed live-feed snapshot files as live_snapshots rows."""
-    return (spark.read.schema(schemas.LIVE_SNAPSHOTS)
-            .option("multiLine", True).option("recursiveFileLookup", True)
-            .json(landing_dir))
+    """Read a folder of live-feed JSON files as live_snapshots rows with ``source_file``.
+
+    ``reason`` tells why a file cannot be used: ``broken_document`` for one that is no whole
+    document, ``no_game_id`` for one without a game; it is NULL for the others.
+    """
+    fields = T.StructType([*schemas.LIVE_SNAPSHOTS, T.StructField("broken_text", T.StringType())])
+    docs = (spark.read.schema(fields).option("columnNameOfCorruptRecord", "broken_text")
+            .option("multiLine", True).option("recursiveFileLookup", True).json(landing_dir))
+    reason = (F.when(F.col("broken_text").isNotNull(), "broken_document")
+              .when(F.col("id").isNull(), "no_game_id"))
+    return docs.select(F.col("_metadata.file_path").alias("source_file"), reason.alias("reason"),
+                       *schemas.LIVE_SNAPSHOTS.fieldNames())
+
+
+# Text stays as it is: spaces are kept, quotes are doubled inside quotes, fields may hold line
+# breaks. An empty field is NULL and "" is an empty text: the NULL mark never occurs in a file.
+SIDE_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\u0000",
+                    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_side_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a header CSV side table; ``line_no`` is the line's position in its file."""
-    rows = (spark.read.schema(schemas.PERIOD_SIDES_CSV).option("header", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
-    # Splits of a file are numbered in file order and rows keep their order within a split,
-    # so the generated id grows with the line position.
-    return rows.select(F.monotonically_increasing_id().alias("line_no"),
-                       "gamePk", "team_name", "norm_x", "period_1_side")
+    """Read a header CSV side table; ``line_no`` orders its records, files by their names.
+
+    A file with line breaks inside fields cannot be split, so one task reads a file from start to
+    end, and its rows are numbered in order.
+    """
+    rows = spark.read.schema(schemas.PERIOD_SIDES_CSV).options(**SIDE_CSV_OPTIONS).csv(path)
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"))
+    return rows.select(place.alias("line_no"), *schemas.PERIOD_SIDES_CSV.fieldNames())
