@@ -27,6 +27,7 @@ _SPACES = b" \t\n\x0b\x0c\r"
 FEATURES = ("bias", "symbols a word", "exclamation marks a word", "share of capitals",
             "share of words equal to the one before", "share of words in repeated triples",
             "line seen before", "fewer than four words")
+SEQUENCE_LINES = 50
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -149,21 +150,22 @@ def content_shares(lines: Lines, texts: int, model: LineModel) -> np.ndarray:
 
 def fit_line_model(texts: list[str | None], content: list[int], rounds: int = 300,
                    step: float = 0.3, pull: float = 1e-4) -> LineModel:
-    """Fit the field by gradient ascent on its likelihood, the first 50 lines of each text.
+    """Fit the field by gradient ascent on its likelihood.
 
-    The labels of texts stand for those of their lines.
+    The labels of texts stand for those of their lines. A long text is cut into several sequences of
+    ``SEQUENCE_LINES`` lines, which bounds the tables that hold one row for each sequence.
     """
     _, lines = measure(Batch(*_joined(texts)))
     first = np.r_[True, lines.text[1:] != lines.text[:-1]]
     place = np.arange(len(first)) - np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
-    used = place < 50
-    text, place = np.unique(lines.text[used], return_inverse=True)[1], place[used]
+    text = np.cumsum(place % SEQUENCE_LINES == 0) - 1
+    place = place % SEQUENCE_LINES
     shape = (text.max() + 1, place.max() + 1)
     signs = np.zeros((*shape, len(FEATURES)))
     there = np.zeros(shape)
     truth = np.zeros(shape)
-    signs[text, place], there[text, place] = lines.signs[used], 1
-    truth[text, place] = np.asarray(content)[lines.text[used]]
+    signs[text, place], there[text, place] = lines.signs, 1
+    truth[text, place] = np.asarray(content)[lines.text]
     weights, moves = np.zeros(len(FEATURES)), np.zeros((2, 2))
     speed = [np.zeros_like(weights), np.zeros_like(moves)]
     pairs = there[:, 1:]
@@ -247,7 +249,7 @@ def keep_good_documents(docs: DataFrame, model: LineModel, least_share: float =
 
     def clean(batches):
         for rows in batches:
-            for part, batch in text_slices(rows.column(place).cast(pa.large_binary())):
+            for part, batch in text_slices(rows.column(place)):
                 counts, lines = measure(batch)
                 words = counts["n_words"]
                 share = content_shares(lines, len(words), model)
