@@ -26,6 +26,8 @@ WINDOW_WORDS = 12
 PIECE_LENGTHS = range(4, 9)
 COMMON_WORDS = 2500
 LEVEL = 9
+# Log-odds of toxicity where no toxic text was seen.
+UNKNOWN = -5.0
 
 
 class ToxicityModel(NamedTuple):
@@ -131,7 +133,10 @@ def held_out(doc_id) -> F.Column:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> ToxicityModel:
-    """Fit on at most ``sample`` labelled documents of each class, none of them held out."""
+    """Fit on at most ``sample`` labelled documents of each class, none of them held out.
+
+    Without toxic ones among them nothing is known of toxicity, and every text gets a low score.
+    """
     known = (labels.filter("toxic is not null").filter(~held_out("doc_id"))
              .select(F.col("doc_id").alias("id"), "toxic"))
     rows = []
@@ -146,6 +151,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> To
     if 0 < share < 1 and 0 < taken < 1:
         # The sample may hold more toxic texts than the corpus; the base rate is set right.
         model.weights[0] += math.log(share / (1 - share)) - math.log(taken / (1 - taken))
+    elif not taken:
+        model.weights[:] = 0
+        model.weights[0] = UNKNOWN
     return model
 
 

@@ -50,6 +50,10 @@ class Symbols:
     window: int
     gram: int
 
+    def __post_init__(self):
+        if self.window - self.gram + 1 >= 1 << _COUNT_BITS:
+            raise ValueError(f"windows of {self.window} are too long to be counted")
+
     def cut(self, batch: Batch) -> tuple[Callable, np.ndarray]:
         """Symbol values of a range of the batch, and the symbol range of each text."""
         if not self.words:
