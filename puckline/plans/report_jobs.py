@@ -68,9 +68,18 @@ FROM archive_games WHERE source_file LIKE '%.json'
 def rink_side_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare each club's recorded side in a period with where its shots were taken.
 
-    A contradiction points at a wrong side or at mirrored coordinates. ``contradicted_share``
-    sums the result up by season.
+    A contradiction points at a wrong side or at mirrored coordinates. The share of contradicted
+    periods of each season is written beside the audit.
     """
+    folder = run_dir(spark, "rink_side_audit")
+    audited_periods(spark, tables_dir).write.parquet(f"{folder}/periods")
+    audit = spark.read.parquet(f"{folder}/periods")
+    contradicted_share(audit).write.parquet(f"{folder}/seasons")
+    return audit
+
+
+def audited_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each club and period with its recorded side and the side its shots imply."""
     shots = pipelines.shots_only(archive_jobs.plays(spark, tables_dir)).where(
         "team_name is not null and period is not null")
     seen = shots.groupBy("game_id", "period", "team_name").agg(

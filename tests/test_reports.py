@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from puckline.operators import evaluation, live, models
+from puckline.operators import evaluation, flatten, live, models
 from puckline.plans import archive_jobs, live_jobs, model_jobs, report_jobs
 from puckline.session import run_dir
 from puckline.sources import schemas
@@ -90,3 +90,35 @@ def test_context_model_learns_from_the_same_rows(spark, tables):
     assert set(rows) == {"context", "simple_both"}
     assert rows["context"].n_train == rows["simple_both"].n_train > 0
     assert all(0 <= r.accuracy <= 1 for r in rows.values())
+
+
+def test_flattened_structs_keep_lists(spark):
+    nested = spark.sql("select 1 as id, named_struct('a', 2, 'b', named_struct('c', 'x', 'd', array(3, 4))) as s")
+    flat = flatten.flatten_structs(nested, prefix="p_")
+    assert flat.columns == ["p_id", "p_s_a", "p_s_b_c", "p_s_b_d"]
+    assert tuple(flat.first()) == (1, 2, "x", [3, 4])
+
+
+def test_share_of_contradicted_periods(spark):
+    audit = spark.createDataFrame([("2015", True), ("2015", False), ("2015", None), ("2016", True)],
+                                  "season string, agrees boolean")
+    found = {r.season: (r.periods, r.contradicted) for r in report_jobs.contradicted_share(audit).collect()}
+    assert found == {"2015": (2, 0.5), "2016": (1, 0.0)}
+
+
+def test_random_scores_are_even_and_repeatable(spark, tables):
+    scores = {(r.game_id, r.event_idx): r.score for r in model_jobs.random_baseline(spark, tables).collect()}
+    valid = model_jobs.split_rows(spark, tables).where("part = 'valid'").select("game_id", "event_idx").collect()
+    assert scores.keys() == {tuple(r) for r in valid}
+    assert len(set(scores.values())) == len(scores) and all(0 <= s < 1 for s in scores.values())
+    assert sum(scores.values()) / len(scores) == pytest.approx(0.5, abs=2 / len(scores) ** 0.5)
+    assert scores == {(r.game_id, r.event_idx): r.score for r in model_jobs.random_baseline(spark, tables).collect()}
+
+
+def test_approximate_percentiles_come_near_the_exact_ones(spark):
+    scored = spark.range(4000).selectExpr("id / 4000 as goal_prob", "cast(id % 4000 > 3000 as int) as is_goal",
+                                          "'m' as model_name")
+    exact = {r.q: r.goal_rate for r in evaluation.goal_rate_by_percentile(scored).collect()}
+    near = {r.q: r.goal_rate for r in evaluation.approx_goal_rate_by_percentile(scored).collect()}
+    assert exact.keys() == near.keys()
+    assert all(near[q] == pytest.approx(exact[q], abs=0.02) for q in exact if exact[q] is not None)
