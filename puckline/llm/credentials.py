@@ -1,9 +1,10 @@
 """Secrets in texts: plain patterns, and weak parts that only count together.
 
 An access identifier, a secret value or an endpoint alone is often harmless. Such weak candidates
-are joined by their positions: each is reported only if a complementary part lies within reach in
-the same paragraph. Assignments, well-known access keys and long hexadecimal strings are always
-reported.
+are joined by their positions: each is reported only if a complementary part lies in the same scope.
+A scope is a block of settings, in which single blank lines and comments may stand between the
+parts, or else a stretch of a paragraph. Assignments, well-known access keys and long hexadecimal
+strings are always reported.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]
 SECRET_VALUE = re.compile(
     r"(?<![A-Za-z0-9+/])(?=[^0-9]{0,39}[0-9])(?=[^A-Z]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])")
 ENDPOINT = re.compile(r"https?://[A-Za-z0-9.-]+[A-Za-z0-9](?::[0-9]+)?(?:/[A-Za-z0-9._~/-]*)?")
-PARAGRAPH = re.compile(r"\n[\x20\t]*\n")
+BLANK_LINES = re.compile(r"\n(?:[\x20\t\r]*\n)+")
+# A line of a settings file: a name with a value, a section's name or a comment.
+SETTING = re.compile(r"""[\x20\t]*(?:[#;\[]|//|(?:export\x20+)?["']?[A-Za-z_][A-Za-z0-9_.-]{0,80}["']?\x20*[:=])""")
 
 KINDS = ("assign", "access", "hex", "identifier", "value", "endpoint")
 STRONG = KINDS[:3]
@@ -54,22 +57,41 @@ def find_spans(text: str, reach: int = 200) -> list[tuple[str, int, int]]:
                   key=lambda s: (s[1], order[s[0]]))
 
 
+def scopes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each scope after the first starts, and for every scope whether it is of settings.
+
+    Blank lines end a scope, but for a single one between two lines of settings.
+    """
+    starts, settings = [], [SETTING.match(text) is not None]
+    for gap in BLANK_LINES.finditer(text):
+        before = SETTING.match(text, text.rfind("\n", 0, gap.start()) + 1) is not None
+        after = SETTING.match(text, gap.end()) is not None
+        if not (before and after and gap[0].count("\n") == 2):
+            starts.append(gap.start())
+            settings.append(after)
+    return np.array(starts, np.int64), np.array(settings, bool)
+
+
 def link_parts(text: str, found: dict, reach: int) -> dict:
-    """Keep the weak spans that have a complementary span within reach in their paragraph."""
-    breaks = np.array([m.start() for m in PARAGRAPH.finditer(text)], np.int64)
+    """Keep the weak spans that have a complementary span in their scope.
+
+    In a block of settings the whole block counts; elsewhere, ``reach`` characters to either side.
+    """
+    breaks, settings = scopes(text)
     ranges = {kind: np.array(spans, np.int64).reshape(-1, 2) for kind, spans in found.items()}
     linked = {}
     for kind, others in COMPLEMENTS.items():
         own = ranges[kind]
         scope = np.searchsorted(breaks, own[:, 0])
-        # The paragraph and the reach bound the interval that a complement must touch.
-        low = np.maximum(own[:, 0] - reach, np.r_[0, breaks][scope])
-        high = np.minimum(own[:, 1] + reach, np.r_[breaks, len(text)][scope])
-        near = np.zeros(len(own), bool)
+        near = np.where(settings[scope], len(text), reach)
+        # The scope and the reach bound the interval that a complement must touch.
+        low = np.maximum(own[:, 0] - near, np.r_[0, breaks][scope])
+        high = np.minimum(own[:, 1] + near, np.r_[breaks, len(text)][scope])
+        met = np.zeros(len(own), bool)
         for other in others:
             start, end = ranges[other][:, 0], ranges[other][:, 1]
-            near |= np.searchsorted(start, high) > np.searchsorted(end, low, "right")
-        linked[kind] = [span for span, keep in zip(found[kind], near) if keep]
+            met |= np.searchsorted(start, high) > np.searchsorted(end, low, "right")
+        linked[kind] = [span for span, keep in zip(found[kind], met) if keep]
     return linked
 
 
@@ -102,7 +124,10 @@ def redact(text: str | None, mark: str = "[secret]", reach: int = 200) -> str |
 
 
 def redact_credentials(docs: DataFrame) -> DataFrame:
-    """The same rows and columns with secrets in ``text`` replaced by a mark."""
+    """The same rows and columns with secrets in ``text`` replaced by a mark.
+
+    NULL and empty texts stay as they are.
+    """
     place, width = docs.columns.index("text"), docs.schema
 
     def clean(batches):
