@@ -30,7 +30,7 @@ def _score_table(scored: DataFrame, score: str, label: str, groups) -> DataFrame
 
 def _running_totals(table: DataFrame, groups, ascending: bool) -> DataFrame:
     """Add ``n_before`` and ``pos_before``: totals of the scores before each one in the order,
-    plus the group totals ``n_all`` and ``pos_all``."""
+    plus the group totals ``n_all`` and ``pos_all`` and the score's bucket ``_bk``."""
     g = list(groups)
     n_buckets = _bucket_count(table.sparkSession)
     qs = [i / n_buckets for i in range(1, n_buckets)]
@@ -59,7 +59,7 @@ def _running_totals(table: DataFrame, groups, ascending: bool) -> DataFrame:
     return out.select(*g, "score", "n", "pos",
                       (F.col("_bo_n") + F.col("_n_in")).alias("n_before"),
                       (F.col("_bo_p") + F.col("_p_in")).alias("pos_before"),
-                      "n_all", "pos_all")
+                      "n_all", "pos_all", "_bk")
 
 
 def accuracy(scored: DataFrame, label: str = "is_goal", score: str = "goal_prob",
@@ -101,23 +101,25 @@ def roc_corners(scored: DataFrame, label: str = "is_goal", score: str = "goal_pr
     table = _running_totals(_score_table(scored, score, label, g), g, ascending=False) \
         .where("pos_all > 0 and pos_all < n_all")
     true_pos = F.col("pos_before") + F.col("pos")
-    points = table.select(
-        *g, (F.col("n_before") + F.col("n") - true_pos).alias("false_pos"),
-        true_pos.alias("true_pos"), F.col("score").alias("threshold"),
+    # Each score is one step of the curve, right by its negatives and up by its positives.
+    steps = table.select(
+        *g, "_bk", F.col("score").alias("threshold"),
+        F.struct((F.col("n") - F.col("pos")).alias("right"), F.col("pos").alias("up")).alias("step"),
+        (F.col("n_before") + F.col("n") - true_pos).alias("false_pos"), true_pos.alias("true_pos"),
         (F.col("n_all") - F.col("pos_all")).alias("neg"), F.col("pos_all").alias("all_pos"))
-    origin = points.groupBy(*g).agg(F.max("neg").alias("neg"), F.max("all_pos").alias("all_pos")) \
+    # One row per group and bucket: the step that follows the bucket's last score.
+    follows = Window.partitionBy(*g).orderBy("_bk")
+    borders = steps.groupBy(*g, "_bk").agg(F.max_by("step", "threshold").alias("first")) \
+        .select(*g, "_bk", F.lead("first").over(follows).alias("beyond"))
+    inside = Window.partitionBy(*g, "_bk").orderBy(F.col("threshold").desc())
+    after = F.coalesce(F.lead("step").over(inside), F.col("beyond"))
+    corners = (steps.join(F.broadcast(borders), [*g, "_bk"]).withColumn("after", after)
+               .where("after is null or step.right * after.up <> step.up * after.right"))
+    origin = table.groupBy(*g).agg(F.max(F.col("n_all") - F.col("pos_all")).alias("neg"),
+                                   F.max("pos_all").alias("all_pos")) \
         .select(*g, F.lit(0).cast("long").alias("false_pos"), F.lit(0).cast("long").alias("true_pos"),
                 F.lit(None).cast("double").alias("threshold"), "neg", "all_pos")
-    along = Window.partitionBy(*g).orderBy("false_pos", "true_pos")
-
-    def step(name, back):
-        near = (F.lag if back else F.lead)(name).over(along)
-        return F.col(name) - near if back else near - F.col(name)
-
-    turn = (step("false_pos", True) * step("true_pos", False)
-            - step("true_pos", True) * step("false_pos", False))
-    return (origin.unionByName(points).withColumn("turn", turn)
-            .where("turn is null or turn <> 0")
+    return (origin.unionByName(corners.select(origin.columns))
             .select(*g, "false_pos", "true_pos", "threshold",
                     (F.col("false_pos") / F.col("neg")).alias("fpr"),
                     (F.col("true_pos") / F.col("all_pos")).alias("tpr")))

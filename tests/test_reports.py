@@ -25,6 +25,20 @@ def test_roc_corners_drop_points_on_straight_lines(spark):
     assert found == [(0, 0, None), (0, 2, 0.8), (1, 2, 0.7), (2, 3, 0.6), (4, 3, 0.4)]
 
 
+def test_roc_corners_over_many_buckets_of_scores(spark):
+    # More distinct scores than buckets, with straight stretches over their borders.
+    rows = [("m", i / 1000, int(i % 5 == 0 or 300 < i < 420)) for i in range(1000)]
+    scored = spark.createDataFrame(rows, "model_name string, goal_prob double, is_goal int")
+    points, at = [(0, 0)], [0, 0]
+    for _, _, goal in reversed(rows):
+        at[goal] += 1
+        points.append(tuple(at))
+    want = [q for p, q, r in zip(points, points[1:], points[2:])
+            if (q[0] - p[0]) * (r[1] - q[1]) != (q[1] - p[1]) * (r[0] - q[0])]
+    corners = evaluation.roc_corners(scored).orderBy("false_pos", "true_pos").collect()
+    assert [(r.false_pos, r.true_pos) for r in corners] == [points[0], *want, points[-1]]
+
+
 def test_neutral_zone_shots_follow_their_club(spark):
     snap = _snapshot(0, 1)
     start = {**_live_play("period-start", 1, 0.0, 0.0, None, None), "details": None}
