@@ -135,10 +135,13 @@ def player_season_xg(spark: SparkSession, tables_dir: str,
 def final_season_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC curve of every stored model on the test season, without points on straight lines."""
     shots = archive_jobs.shot_geometry(spark, tables_dir).where("split = 'test'")
-    scored = reduce(DataFrame.unionByName, [
-        models.score(shots, model, name).select("model_name", "is_goal", "goal_prob")
-        for name, model in model_jobs.stored(spark, tables_dir).items()])
-    return evaluation.roc_corners(scored.withColumn("goal_prob", F.round("goal_prob", 9)))
+    # All models score a shot in its own row, and the curve reads the stored scores.
+    scores = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("model_name"),
+                 F.round(models.goal_probability(model), 9).alias("goal_prob"))
+        for name, model in model_jobs.stored(spark, tables_dir).items()]))
+    scored = materialize(shots.select("is_goal", scores.alias("s")).select("is_goal", "s.*"))
+    return evaluation.roc_corners(scored)
 
 
 def same_team_neutral_zone_side(spark: SparkSession, tables_dir: str) -> DataFrame:
