@@ -12,7 +12,8 @@ groups choose leaders, the texts that collide with most others first, and every
 leader of its buckets, until each group in a bucket has a leader there.
 
 A passage that many unlike texts share would put them all into one bucket. So the texts of crowded
-buckets draw their sketches again, from the pieces that few of them hold.
+buckets meet by their rarest word pairs instead, as many as it takes for any two similar texts to
+have one in common.
 """
 
 from __future__ import annotations
@@ -39,11 +40,10 @@ FIRST_SKETCHES = 16
 BINS = 256
 # Leaders that a bucket chooses in the first round, and how many times more in each further one.
 LEADERS, MORE_LEADERS = 64, 16
-# A bucket is crowded when it holds more groups than this, and a piece is frequent when more groups do.
+# A bucket is crowded when it holds more groups than this.
 CROWD = 32
-# Texts made of frequent pieces to this share also stay in their crowded buckets: two of them with one
-# passage are alike by that passage alone.
-MOSTLY_FREQUENT = 0.8
+# Word pairs are counted in so many bins, which orders them by how rare they are.
+PAIR_BINS, PAIR_BLOCKS = 1 << 20, 16
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -62,20 +62,24 @@ def text_pieces(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return Stretches(values).of(start, np.minimum(start + PIECE_WORDS, offsets[text + 1])), edges
 
 
-def order_sketches(marks: np.ndarray, edges: np.ndarray, barred: np.ndarray | None = None,
-                   sketches: int = SKETCHES, kept: int = KEPT_PIECES) -> np.ndarray:
-    """One row of sketches for every text, drawn from its pieces but for the ``barred`` ones."""
-    pieces = np.diff(edges)
-    text = np.repeat(np.arange(len(pieces)), pieces)
-    place = np.arange(len(text)) - edges[text]
-    # The occurrence number of a piece in its text.
-    order = np.lexsort((place, marks, text))
+def numbered_marks(marks: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The marks mixed with their occurrence number in their text."""
+    text = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    order = np.lexsort((marks, text))
     new = np.ones(len(text), bool)
     new[1:] = (text[order][1:] != text[order][:-1]) | (marks[order][1:] != marks[order][:-1])
     run = np.maximum.accumulate(np.where(new, np.arange(len(text)), 0))
     labelled = np.empty_like(marks)
     labelled[order] = mix(marks[order] + (np.arange(len(text)) - run).astype(np.uint64))
+    return labelled
+
 
+def order_sketches(marks: np.ndarray, edges: np.ndarray, sketches: int = SKETCHES,
+                   kept: int = KEPT_PIECES) -> np.ndarray:
+    """One row of sketches for every text, drawn from its pieces."""
+    pieces = np.diff(edges)
+    labelled = numbered_marks(marks, edges)
+    place = np.arange(len(marks)) - np.repeat(edges[:-1], pieces)
     out = np.zeros((len(pieces), sketches), np.uint64)
     some = np.flatnonzero(pieces)
     if not len(some):
@@ -86,8 +90,6 @@ def order_sketches(marks: np.ndarray, edges: np.ndarray, barred: np.ndarray | No
     factors = mix(np.arange(1, sketches + 1, dtype=np.uint64)) | np.uint64(1)
     for i in range(sketches):
         hashed = (labelled * factors[i] & ~_PLACE) | tail
-        if barred is not None:
-            hashed[barred] = np.uint64(0xFFFFFFFFFFFFFFFF)
         chosen = np.full((len(some), kept), -1, np.int64)
         for j in range(kept):
             least = np.minimum.reduceat(hashed, low)
@@ -326,96 +328,122 @@ def connected_groups(links: DataFrame) -> DataFrame:
         state = now
 
 
-def bucket_members(sketched: DataFrame, folder: str) -> DataFrame:
-    """``bucket``, ``text_key``, ``n_words`` and ``met`` of all texts that share a bucket with others.
+def shared_buckets(sketched: DataFrame, path: str) -> DataFrame:
+    """``bucket``, ``text_key`` and ``n_words`` of all texts that share a bucket with others.
 
-    ``met`` counts the texts in all buckets of a text. Most texts share none, so buckets are
-    exchanged with a short number of the text, and only what is left gets its key back.
+    Most texts share none, so buckets are exchanged with a short number of the text, and only what
+    is left gets its key back.
     """
     spark, number = sketched.sparkSession, F.xxhash64("text_key").alias("number")
     every = sketched.select(number, F.explode("sketches").alias("bucket"))
     shared = (every.groupBy("bucket").agg(F.min("number").alias("low"), F.max("number").alias("high"))
               .filter("low <> high").select("bucket"))
     keys = sketched.select(number, "text_key", "n_words").distinct()
-    path = f"{folder}/buckets"
     every.join(shared, "bucket").distinct().join(keys, "number").drop("number").write.parquet(path)
-    return with_met(spark.read.parquet(path))
+    return spark.read.parquet(path).select("bucket", "text_key", "n_words")
 
 
 def with_met(members: DataFrame) -> DataFrame:
+    """Add ``met``, the number of texts in all buckets of a text; texts that meet none go."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     met = members.join(sizes, "bucket").groupBy("text_key").agg(F.sum("size").alias("met"))
     return materialize(members.join(met, "text_key").select("bucket", "text_key", "n_words", "met"))
 
 
-def texts_words(rows: pa.RecordBatch, column: int):
-    """Marks and beginnings of the pieces of a batch of compressed texts."""
+def counted_pairs(marks: np.ndarray) -> np.ndarray:
+    """The bin in which each word pair is counted."""
+    return (marks & np.uint64(PAIR_BINS - 1)).astype(np.int64)
+
+
+def word_pairs(values: np.ndarray, offsets: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """A mark for every two neighbouring words, and where each text's pairs begin.
+
+    A text of n words has n + 1 pairs, since its first and last word also stand in one alone. An edit
+    changes two pairs at most. If half of the words may differ, the marks are those of single words.
+    """
+    edges = offsets + np.arange(len(offsets))
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    at = np.arange(len(text)) + text
+    marks = np.zeros(edges[-1], np.uint64)
+    marks[at] = values[offsets[0]:offsets[-1]]
+    if least > 0.5:
+        before = np.zeros_like(marks)
+        before[at + 1] = marks[at]
+        marks = mix(before * np.uint64(3) + marks)
+    return numbered_marks(marks, edges), edges
+
+
+def rarest_pairs(marks: np.ndarray, edges: np.ndarray, counts: np.ndarray, least: float) -> pa.ListArray:
+    """So many of each text's rarest pairs that any two similar texts have one of them in common.
+
+    Of the n + 1 pairs of a text, a similar one lacks 2 (1 - least) n at most. All texts order
+    their pairs alike, so the first pair that both hold is among that many and one more.
+    """
+    size = np.diff(edges)
+    text = np.repeat(np.arange(len(size)), size)
+    order = np.lexsort((marks, counts[counted_pairs(marks)], text))
+    lost = (2 if least > 0.5 else 1) * (1 - least) * (size - 1) + 1e-6
+    chosen = np.minimum(lost.astype(np.int64) + 1, size)
+    first = np.arange(len(text)) - edges[text] < chosen[text]
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(chosen)].astype(np.int32)),
+                                    pa.array(marks[order][first].view(np.int64)))
+
+
+def unpacked_pairs(rows: pa.RecordBatch, column: int, least: float):
+    """Word pairs of a batch of compressed texts, and where each text's pairs begin."""
     press = zstandard.ZstdDecompressor()
     texts = pa.array([press.decompress(t) for t in rows.column(column).to_pylist()], pa.large_binary())
     for part, batch in text_slices(texts):
         starts, ends, offsets = word_spans(batch, WORD_BYTES)
-        yield part, *text_pieces(word_values(batch.data, starts, ends), offsets)
+        yield part, *word_pairs(word_values(batch.data, starts, ends), offsets, least)
 
 
-def frequent_pieces(crowded: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pieces that more than ``CROWD`` groups of the crowded texts hold, stored so that Spark knows
-    their size. One text stands for each group."""
+def pair_counts(packed: DataFrame, least: float) -> np.ndarray:
+    """How often the texts hold the word pairs of each bin: a table of fixed size."""
 
-    def distinct_pieces(batches):
+    def count(batches):
+        total = np.zeros(PAIR_BINS, np.int64)
         for rows in batches:
-            for _, marks, edges in texts_words(rows, 0):
-                pairs = np.unique(np.stack([np.repeat(np.arange(len(edges) - 1), np.diff(edges)),
-                                            marks.view(np.int64)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[1])], ["piece"])
-
-    one = crowded.groupBy("root").agg(F.min("text_key").alias("text_key")).select("text_key")
-    path = run_dir(texts.sparkSession, "frequent-pieces")
-    (texts.join(one, "text_key").select("packed").mapInArrow(distinct_pieces, "piece long")
-     .groupBy("piece").count().filter(F.col("count") > CROWD).select("piece").write.parquet(path))
-    return texts.sparkSession.read.parquet(path)
-
+            for _, marks, _ in unpacked_pairs(rows, 0, least):
+                total += np.bincount(counted_pairs(marks), minlength=PAIR_BINS)
+        if total.any():
+            blocks = np.split(total, PAIR_BLOCKS)
+            yield pa.RecordBatch.from_arrays([pa.array(range(PAIR_BLOCKS), pa.int32()),
+                                              pa.array([b.tobytes() for b in blocks])], ["block", "counts"])
+
+    def add(batches):
+        sums: dict = {}
+        for rows in batches:
+            for block, counts in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
+                                          pa.array([b.tobytes() for b in sums.values()], pa.binary())],
+                                         ["block", "counts"])
 
-def redrawn_sketches(crowded: DataFrame, texts: DataFrame) -> DataFrame:
-    """``text_key``, ``n_words``, ``frequent`` (share of frequent pieces) and new ``sketches``.
+    schema = "block int, counts binary"
+    blocks = packed.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect()
+    return np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(blocks)])
 
-    A text without two rare pieces gets no sketches.
-    """
 
-    def all_pieces(batches):
-        for rows in batches:
-            for part, marks, edges in texts_words(rows, 1):
-                numbers = np.repeat(rows.column(0)[part].to_numpy(), np.diff(edges))
-                yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(marks.view(np.int64))],
-                                                 ["number", "piece"])
+def rare_pair_buckets(crowded: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``text_key``, ``n_words`` and the text's rarest word pairs as ``sketches``."""
+    wanted = texts.join(crowded.select("text_key", "n_words"), "text_key").select("text_key", "n_words", "packed")
+    counts = pair_counts(wanted.select("packed"), least)
 
-    def redraw(batches):
+    def choose(batches):
         for rows in batches:
-            for part, marks, edges in texts_words(rows, 2):
-                barred = np.concatenate([
-                    np.isin(marks[low:high].view(np.int64), known or []) for low, high, known in
-                    zip(edges[:-1], edges[1:], rows.column(3)[part].to_pylist())])
-                count = np.add.reduceat(np.r_[barred, False].astype(np.int64), edges[:-1])
-                size = np.diff(edges)
-                drawn = order_sketches(marks, edges, barred).view(np.int64)
-                lists = pa.array([list(row) if rare > 1 else [] for row, rare in zip(drawn, size - count)],
-                                 pa.list_(pa.int64()))
+            for part, marks, edges in unpacked_pairs(rows, 2, least):
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0)[part], rows.column(1)[part], pa.array(count / np.maximum(size, 1)), lists],
-                    ["text_key", "n_words", "frequent", "sketches"])
+                    [rows.column(0)[part], rows.column(1)[part], rarest_pairs(marks, edges, counts, least)],
+                    ["text_key", "n_words", "sketches"])
 
-    wanted = texts.join(crowded.select("text_key", "n_words"), "text_key").select("text_key", "n_words", "packed")
-    # Pieces are exchanged with a short number of their text.
-    number = F.xxhash64("text_key")
-    known = (wanted.select(number, "packed").mapInArrow(all_pieces, "number long, piece long")
-             .join(frequent_pieces(crowded, texts), "piece").groupBy("number")
-             .agg(F.collect_set("piece").alias("known")))
-    return wanted.join(known, number == F.col("number"), "left").drop("number").mapInArrow(
-        redraw, "text_key string, n_words long, frequent double, sketches array<long>")
+    return wanted.mapInArrow(choose, "text_key string, n_words long, sketches array<long>")
 
 
-def spread_crowds(members: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members with their crowded buckets replaced by buckets of rarer pieces.
+def spread_crowds(members: DataFrame, texts: DataFrame, roots: DataFrame, least: float, folder: str) -> DataFrame:
+    """The members with their crowded buckets replaced by buckets of rare word pairs.
 
+    Similar texts of a crowded bucket always share one of the new buckets, so no link is lost.
     ``roots`` are the groups found so far: a bucket full of copies of one text is not crowded.
     """
     placed = (members.join(roots, F.col("text_key") == F.col("node"), "left")
@@ -424,14 +452,9 @@ def spread_crowds(members: DataFrame, texts: DataFrame, roots: DataFrame) -> Dat
                          .filter(F.col("count") > CROWD).select("bucket"))
     if crowds.isEmpty():
         return members
-    crowded = materialize(placed.join(crowds, "bucket").select("text_key", "root", "n_words").distinct())
-    redrawn = materialize(redrawn_sketches(crowded, texts))
-    old = ["bucket", "text_key", "n_words"]
-    staying = redrawn.filter(F.col("frequent") >= MOSTLY_FREQUENT).select("text_key")
-    return with_met(members.join(crowds, "bucket", "left_anti").select(*old)
-                    .unionByName(members.join(crowds, "bucket").join(staying, "text_key", "left_semi").select(*old))
-                    .unionByName(redrawn.select(F.explode("sketches").alias("bucket"), "text_key", "n_words"))
-                    .distinct())
+    crowded = materialize(members.join(crowds, "bucket").select("text_key", "n_words").distinct())
+    spread = shared_buckets(materialize(rare_pair_buckets(crowded, texts, least)), f"{folder}/crowds")
+    return with_met(members.join(crowds, "bucket", "left_anti").select(*spread.columns).unionByName(spread))
 
 
 def linked_groups(members: DataFrame, texts: DataFrame, tried: DataFrame, roots: DataFrame,
@@ -494,10 +517,10 @@ def similar_texts(docs: DataFrame, sketched: DataFrame, least: float) -> DataFra
     texts = (sketched.select("text_key", F.slice("sketches", 1, FIRST_SKETCHES).alias("sketches"))
              .groupBy("text_key").agg(F.first("sketches").alias("sketches")))
     pairs = materialize(candidate_pairs(texts, folder))
-    shared = bucket_members(sketched, folder)
+    shared = with_met(shared_buckets(sketched, f"{folder}/buckets"))
     packed = packed_members(docs, sketched, shared, folder)
     roots = connected_groups(verified_links(packed, pairs, least))
-    roots = linked_groups(spread_crowds(shared, packed, roots), packed, pairs, roots, least)
+    roots = linked_groups(spread_crowds(shared, packed, roots, least, folder), packed, pairs, roots, least)
     # The groups are stored by now, so nothing reads these tables again.
     del texts, pairs, shared, packed
     jvm = spark.sparkContext._jvm

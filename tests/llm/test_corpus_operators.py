@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from puckline.llm import (benchmark_suffixes, bpe, compression_toxicity, credentials,
@@ -387,8 +388,8 @@ def test_texts_with_a_common_passage_are_grouped_like_all_pairs(spark, monkeypat
                 copy[pick.randrange(len(copy))] = f"new{pick.randrange(10**6)}"
             texts.append(copy)
     spread = []
-    redraw = order_minhash.redrawn_sketches
-    monkeypatch.setattr(order_minhash, "redrawn_sketches", lambda *a: spread.append(1) or redraw(*a))
+    rare = order_minhash.rare_pair_buckets
+    monkeypatch.setattr(order_minhash, "rare_pair_buckets", lambda *a: spread.append(1) or rare(*a))
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.group_id for r in order_minhash.group_near_duplicates(docs).collect()}
     root = list(range(len(texts)))
@@ -400,6 +401,31 @@ def test_texts_with_a_common_passage_are_grouped_like_all_pairs(spark, monkeypat
     assert spread and found == dict(enumerate(root))
 
 
+def test_texts_alike_mostly_by_a_common_passage_are_linked(spark):
+    passage = words(60, 92)
+    texts = [passage + words(40, 200 + i) for i in range(50)]
+    # Every second word after the passage differs, so no longer piece of their own is left.
+    texts += [[w if i < 60 or i % 2 else f"new{n}-{i}" for i, w in enumerate(t)] for n, t in enumerate(texts[:6])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in order_minhash.group_near_duplicates(docs).collect()}
+    assert found == {i: i % 50 for i in range(56)}
+
+
+def test_similar_texts_share_one_of_their_rarest_pairs():
+    pick = random.Random(93)
+    for least in (0.8, 0.6, 0.4):
+        for _ in range(200):
+            text = [pick.randrange(40) for _ in range(pick.randrange(1, 60))]
+            copy = list(text)
+            for _ in range(int((1 - least) * len(text) + 1e-9)):
+                copy[pick.randrange(len(copy))] = pick.randrange(1000, 2000)
+            values, offsets = np.array(text + copy, np.uint64), np.array([0, len(text), 2 * len(text)])
+            marks, edges = order_minhash.word_pairs(values, offsets, least)
+            counts = np.bincount(order_minhash.counted_pairs(marks), minlength=order_minhash.PAIR_BINS)
+            one, other = order_minhash.rarest_pairs(marks, edges, counts, least).to_pylist()
+            assert set(one) & set(other)
+
+
 def test_the_last_lines_of_a_long_text_shape_the_line_model():
     good = ["A calm sentence about rivers, towns and the people there.\n" * 80] * 3
     tail = "$$$ ### $$$ ### $$$\n" * 40
