@@ -403,12 +403,12 @@ def test_texts_with_a_common_passage_are_grouped_like_all_pairs(spark, monkeypat
 
 def test_texts_alike_mostly_by_a_common_passage_are_linked(spark):
     passage = words(60, 92)
-    texts = [passage + words(40, 200 + i) for i in range(50)]
+    texts = [passage + words(40, 200 + i) for i in range(200)]
     # Every second word after the passage differs, so no longer piece of their own is left.
     texts += [[w if i < 60 or i % 2 else f"new{n}-{i}" for i, w in enumerate(t)] for n, t in enumerate(texts[:6])]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.group_id for r in order_minhash.group_near_duplicates(docs).collect()}
-    assert found == {i: i % 50 for i in range(56)}
+    assert found == {i: i % 200 for i in range(206)}
 
 
 def test_similar_texts_share_one_of_their_rarest_pairs():
