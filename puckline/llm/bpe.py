@@ -9,6 +9,8 @@ encoded by itself, so no piece crosses a match.
 from __future__ import annotations
 
 import base64
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -27,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Byte b is written as the character 256 + b: never white space, never changed by SentencePiece.
 BYTE_CHARACTERS = {byte: 256 + byte for byte in range(256)}
 MATCHES_AT_ONCE = 1 << 18
-KNOWN_MATCHES = 1 << 17
+KNOWN_MATCHES = 1 << 18
 ROWS_AT_ONCE = 500
 
 
@@ -80,21 +82,43 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit integers end to end."""
+        return self.encode_all([text]).values.to_numpy().tobytes()
+
+    def encode_all(self, texts: Iterable[str]) -> pa.ListArray:
+        """The ids of each text. Every different match among them is looked up once."""
+        ids, waiting, ends = [self._ids([])], [], [0]
+        for text in texts:
+            ends.append(ends[-1])
+            for matches in self._matches(text):
+                ends[-1] += len(matches)
+                waiting += matches
+                if len(waiting) >= MATCHES_AT_ONCE:
+                    ids.append(self._ids(waiting))
+                    waiting = []
+        of_matches = pa.concat_arrays([*ids, self._ids(waiting)])
+        return pa.ListArray.from_arrays(of_matches.offsets.take(pa.array(ends)), of_matches.values)
+
+    def _matches(self, text: str) -> Iterator[list[str]]:
         if len(text) <= MATCHES_AT_ONCE:
-            return self._ids(self.pattern.findall(text))
+            return iter([self.pattern.findall(text)])
         matches = (m[0] for m in self.pattern.finditer(text))
-        return b"".join(iter(lambda: self._ids(list(islice(matches, MATCHES_AT_ONCE))), b""))
+        return iter(lambda: list(islice(matches, MATCHES_AT_ONCE)), [])
 
-    def _ids(self, matches: list[str]) -> bytes:
-        known = self.known
-        new = [m for m in set(matches) if m not in known]
+    def _ids(self, matches: list[str]) -> pa.ListArray:
+        """The ids of each match."""
+        known, places = self.known, pa.array(matches, pa.string()).dictionary_encode()
+        different = places.dictionary.to_pylist()
+        new = [m for m in different if m not in known]
         if new:
             if len(known) > KNOWN_MATCHES:
                 known.clear()
-                new = list(set(matches))
+                new = different
             ids = self.processor.encode([as_characters(m.encode()) for m in new], num_threads=1)
-            known.update((m, np.array(i, np.int32).tobytes()) for m, i in zip(new, ids))
-        return b"".join(map(known.__getitem__, matches))
+            known.update((m, array("i", i).tobytes()) for m, i in zip(new, ids))
+        found = [known[m] for m in different]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.array(np.frombuffer(b"".join(found), np.int32))
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids).take(places.indices)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -103,12 +127,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches):
         encoder = Encoder(vocabulary)
         for rows in (part for whole in batches for part in row_slices(whole, 1)):
-            ids = [encoder.encode(text or "") for text in rows.column(1).to_pylist()]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.ListArray.from_arrays(pa.array(ends), values)],
-                ["doc_id", "ids"])
+            ids = encoder.encode_all(text or "" for text in rows.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([rows.column(0), ids], ["doc_id", "ids"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(encode, "doc_id long, ids array<int>"))
@@ -116,16 +136,19 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for; NULL ids decode to nothing."""
-    pieces = vocabulary.pieces
 
     def decode(batches):
+        pieces = pa.array(vocabulary.pieces, pa.binary())
         for rows in (whole.slice(at, ROWS_AT_ONCE) for whole in batches
                      for at in range(0, len(whole), ROWS_AT_ONCE)):
-            decoded = []
-            for ids in rows.column(1):
-                ids = [] if ids.values is None else ids.values.to_numpy().tolist()
-                decoded.append(b"".join(map(pieces.__getitem__, ids)))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(decoded, pa.binary())],
+            ids = rows.column(1)
+            ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()])
+            # The chosen pieces lie end to end, so a text's bytes reach from its first piece to its last.
+            chosen = pa.concat_arrays([pieces.take(ids.flatten()), pa.array([b""])])
+            _, starts, data = chosen.buffers()
+            starts = np.frombuffer(starts, np.int32)[ends]
+            decoded = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(starts), data])
+            yield pa.RecordBatch.from_arrays([*rows.columns, decoded],
                                              ["doc_id", "ids", "decoded"])
 
     return (encoded.select("doc_id", "ids")

@@ -154,6 +154,25 @@ def test_token_ids_match_a_reference_encoder(docs, nothing):
             i.to_bytes(4, "little") for i in reference.encode_ordinary(text))
 
 
+def test_texts_encoded_together_look_up_each_match_once(monkeypatch):
+    vocabulary = bpe.Vocabulary(pieces := [bytes([b]) for b in range(256)], bpe.serialise_model(pieces))
+    encoder, asked = bpe.Encoder(vocabulary), []
+    processor = encoder.processor
+
+    class Watched:
+        def encode(self, matches, **options):
+            asked.extend(matches)
+            return processor.encode(matches, **options)
+
+    encoder.processor = Watched()
+    monkeypatch.setattr(bpe, "KNOWN_MATCHES", 0)
+    texts = ["one two", "", "one three", "one two"] * 5
+    assert encoder.encode_all(texts).to_pylist() == [list(t.encode()) for t in texts]
+    assert len(asked) == len(set(asked)) == 3
+    monkeypatch.setattr(bpe, "MATCHES_AT_ONCE", 4)
+    assert encoder.encode_all(texts).to_pylist() == [list(t.encode()) for t in texts]
+
+
 def test_near_duplicates_form_groups(docs, nothing):
     groups = {(r.doc_id, r.group_id, r.group_size)
               for r in order_minhash.group_near_duplicates(docs).collect()}
