@@ -6,8 +6,10 @@ The games are made up for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from puckline.plans import write_jobs
+from puckline import session
+from puckline.plans import pipelines, write_jobs
 from puckline.session import run_dir
 from puckline.sources import schemas
 from test_examples import GAME, _play
@@ -59,3 +61,20 @@ def test_a_batch_that_stopped_half_way_is_written_again(spark, store):
     spark.read.parquet(f"{store.path}/plays/version=0").write.parquet(f"{store.path}/plays/version=1")
     assert write_jobs.read_store(spark, store.path).count() == 5
     assert store(landed(1, "b", 2, 4)) == {(1, "b.json"): 4}
+
+
+
+
+
+def test_more_plays_make_more_tasks(spark, monkeypatch):
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with monkeypatch.context() as small:
+        small.setattr(session, "EXCHANGED_BY_TASK", "1k")
+        spark.conf.set(least, "1k")
+        try:
+            plays = pipelines.by_game(spark.range(200_000).selectExpr("id % 5000 as game_id"))
+            assert plays.select(F.spark_partition_id()).distinct().count() > 2 * before
+        finally:
+            spark.conf.unset(least)
+    session.split_exchanges(spark)
