@@ -63,6 +63,18 @@ def test_a_batch_that_stopped_half_way_is_written_again(spark, store):
     assert store(landed(1, "b", 2, 4)) == {(1, "b.json"): 4}
 
 
+def above(df, one, other):
+    """Whether the plan works ``one`` after ``other``."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return 0 <= plan.find(one) < plan.find(other)
+
+
+def test_files_are_chosen_after_plays_are_flattened(spark):
+    batch = spark.createDataFrame([landed(1, "a", 1, 5), landed(2, "b", 1, 4)], schemas.ARCHIVE_GAMES)
+    files = spark.createDataFrame([(2, "b.json")], "game_id long, source_file string")
+    plays = write_jobs.plays_of_files(batch, files)
+    assert [r.game_id for r in plays.collect()] == [2] * 4
+    assert above(plays, "Join", "Generate")
 
 
 
