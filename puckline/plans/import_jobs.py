@@ -49,7 +49,9 @@ def export_live_seasons(spark: SparkSession, documents: DataFrame, club_schedule
     ``documents`` are live-feed documents; of several of a game the latest counts. Games without a
     document have no shots. A rerun replaces the files. Returns the rows as read back.
     """
-    shots = live.with_shot_features(live.snapshot_shots(live.latest_snapshots(documents)))
+    # Only shots are exchanged, not the other plays.
+    with_shots = documents.withColumn("plays", live.shot_plays(F.col("plays")))
+    shots = live.with_shot_features(live.snapshot_shots(live.latest_snapshots(with_shots)))
     listed = schedule.season_game_ids(club_schedules, teams)
     rows = listed.join(shots, "game_id").select(*SEASON_SHOT_SCHEMA.fieldNames())
     write_feature_table(rows.repartition("season"), folder, "csv", ("season",))

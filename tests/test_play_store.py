@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from puckline import session
+from puckline.operators import live
 from puckline.plans import pipelines, write_jobs
 from puckline.session import run_dir
 from puckline.sources import schemas
@@ -77,6 +78,10 @@ def test_files_are_chosen_after_plays_are_flattened(spark):
     assert above(plays, "Join", "Generate")
 
 
+def test_latest_snapshots_are_chosen_after_their_shots_are_cut(spark):
+    cut = spark.createDataFrame([], schemas.LIVE_SNAPSHOTS).withColumn("plays", live.shot_plays(F.col("plays")))
+    assert above(live.latest_snapshots(cut), "Join", "lambdafunction")
+
 
 def test_more_plays_make_more_tasks(spark, monkeypatch):
     least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
