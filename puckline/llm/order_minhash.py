@@ -38,6 +38,7 @@ KEPT_PIECES = 2
 FIRST_SKETCHES = 16
 # Words are counted in so many bins, which tells most unlike texts apart without their words.
 BINS = 256
+ODD_LONGS = BINS // 64
 # Leaders that a bucket chooses in the first round, and how many times more in each further one.
 LEADERS, MORE_LEADERS = 64, 16
 # A bucket is crowded when it holds more groups than this.
@@ -153,9 +154,10 @@ def similar(a: bytes, b: bytes, least: float) -> bool:
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` (equal for equal texts), ``n_words``, ``bins`` and ``sketches``.
+    """``doc_id``, ``text_key`` (equal for equal texts), ``n_words``, ``bins``, ``odd`` and ``sketches``.
 
-    ``bins`` has a byte for each bin of words, their number or 255. Texts without words go.
+    ``bins`` has a byte for each bin of words, their number or 255, and ``odd`` a bit for each, set
+    where that byte is odd. Texts without words go.
     """
 
     def sketch(batches):
@@ -167,21 +169,24 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
                 bins = np.bincount(np.repeat(np.arange(len(n_words)), n_words) * BINS
                                    + (values % np.uint64(BINS)).astype(np.int64),
                                    minlength=len(n_words) * BINS)
+                bins = np.minimum(bins, 255).astype(np.uint8)
+                odd = pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(n_words) + 1, dtype=np.int32) * ODD_LONGS),
+                    pa.array(np.packbits(bins & 1).view(np.int64)))
                 bins = pa.Array.from_buffers(pa.binary(), len(n_words), [
-                    None, pa.py_buffer(np.arange(len(n_words) + 1, dtype=np.int32) * BINS),
-                    pa.py_buffer(np.minimum(bins, 255).astype(np.uint8))])
+                    None, pa.py_buffer(np.arange(len(n_words) + 1, dtype=np.int32) * BINS), pa.py_buffer(bins)])
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(marks) + 1, dtype=np.int32) * SKETCHES),
                     pa.array(marks.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0)[part], rows.column(1)[part], pa.array(n_words), bins, lists],
-                    ["doc_id", "text_key", "n_words", "bins", "sketches"]).filter(pa.array(n_words > 0))
+                    [rows.column(0)[part], rows.column(1)[part], pa.array(n_words), bins, odd, lists],
+                    ["doc_id", "text_key", "n_words", "bins", "odd", "sketches"]).filter(pa.array(n_words > 0))
 
     text = F.col("text").cast("binary")
     return (docs.select(F.col("doc_id").cast("long"), F.md5(text).alias("text_key"),
                         text.alias("text")).filter("text is not null")
             .mapInArrow(sketch, "doc_id long, text_key string, n_words long, bins binary, "
-                                "sketches array<long>"))
+                                "odd array<long>, sketches array<long>"))
 
 
 def linked_neighbours(batches):
@@ -243,7 +248,7 @@ def candidate_pairs(texts: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def packed_members(docs: DataFrame, sketched: DataFrame, members: DataFrame, folder: str) -> DataFrame:
-    """``text_key``, ``bins`` and the compressed text of all ``members``, stored for several rounds."""
+    """``text_key``, ``bins``, ``odd`` and the compressed text of all ``members``, stored for several rounds."""
 
     def pack(batches):
         press = zstandard.ZstdCompressor(level=3)
@@ -253,8 +258,8 @@ def packed_members(docs: DataFrame, sketched: DataFrame, members: DataFrame, fol
                                              ["text_key", "packed"])
 
     text = F.col("text").cast("binary")
-    wanted = (sketched.select("text_key", "bins").join(members.select("text_key").distinct(), "text_key", "left_semi")
-              .groupBy("text_key").agg(F.first("bins").alias("bins")))
+    wanted = (sketched.select("text_key", "bins", "odd").join(members.select("text_key").distinct(), "text_key", "left_semi")
+              .groupBy("text_key").agg(F.first("bins").alias("bins"), F.first("odd").alias("odd")))
     path = f"{folder}/texts"
     (docs.filter("text is not null").select(F.md5(text).alias("text_key"), text.alias("t"))
      .mapInArrow(pack, "text_key string, packed binary")
@@ -457,14 +462,34 @@ def spread_crowds(members: DataFrame, texts: DataFrame, roots: DataFrame, least:
     return with_met(members.join(crowds, "bucket", "left_anti").select(*spread.columns).unionByName(spread))
 
 
+def met_leaders(members: DataFrame, leaders: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of each text and the leaders of its buckets, with the ``longer`` one's words.
+
+    Leaders of the text's own group are left out, and so are those too far from it by their length or
+    by ``odd``: one edit changes two of its bits at most. Most unlike texts go here, before their
+    pairs are exchanged.
+    """
+    longer = F.greatest("n_words", "leader_words")
+    allowed = (1 - least) * longer + 1e-9
+    flipped = sum(F.bit_count(F.get("odd", F.lit(i)).bitwiseXOR(F.get("leader_odd", F.lit(i))))
+                  for i in range(ODD_LONGS))
+    return (members.join(leaders, (members["bucket"] == leaders["bucket"])
+                         & (F.col("root") != F.col("leader_root"))
+                         & (F.abs(F.col("n_words") - F.col("leader_words")) <= allowed)
+                         & (flipped <= 2 * allowed))
+            .select(F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b"),
+                    longer.alias("longer")).distinct())
+
+
 def linked_groups(members: DataFrame, texts: DataFrame, tried: DataFrame, roots: DataFrame,
                   least: float) -> DataFrame:
     """``node`` and ``root`` of all linked texts, after every text has met the leaders of its buckets.
 
-    ``texts`` has ``text_key``, ``bins`` and ``packed`` of all members, ``tried`` the pairs aligned
+    ``texts`` has ``text_key``, ``bins``, ``odd`` and ``packed`` of all members, ``tried`` the pairs aligned
     before, and ``roots`` the groups they gave. In each round a bucket chooses leaders among the groups that have none there, many
     more than in the round before, so even a bucket of very many unlike texts is done after few rounds.
     """
+    members = members.join(texts.select("text_key", "odd"), "text_key")
     led, most = None, LEADERS
     while True:
 
@@ -482,18 +507,12 @@ def linked_groups(members: DataFrame, texts: DataFrame, tried: DataFrame, roots:
             waiting = members.join(known, ["bucket", "root"], "left_anti")
         leaders = materialize(
             waiting.groupBy("bucket", F.pmod(F.xxhash64("root"), F.lit(most)).alias("part"))
-            .agg(F.max(F.struct("met", "text_key", "n_words", "root")).alias("l"))
+            .agg(F.max(F.struct("met", "text_key", "n_words", "root", "odd")).alias("l"))
             .select("bucket", F.col("l.text_key").alias("leader"), F.col("l.n_words").alias("leader_words"),
-                    F.col("l.root").alias("leader_root")))
+                    F.col("l.root").alias("leader_root"), F.col("l.odd").alias("leader_odd")))
         if leaders.isEmpty():
             return roots
-        # The distance is never less than the difference in length.
-        longer = F.greatest("n_words", "leader_words")
-        met = (members.join(leaders, (members["bucket"] == leaders["bucket"])
-                            & (F.col("root") != F.col("leader_root"))
-                            & (F.abs(F.col("n_words") - F.col("leader_words")) <= (1 - least) * longer + 1e-9))
-               .select(F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b"),
-                       longer.alias("longer")).distinct().join(tried, ["a", "b"], "left_anti"))
+        met = met_leaders(members, leaders, least).join(tried, ["a", "b"], "left_anti")
         pairs = materialize(possible_links(met, texts, least))
         links = materialize(verified_links(texts, pairs, least))
         if not links.isEmpty():

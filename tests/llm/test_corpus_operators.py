@@ -430,6 +430,19 @@ def test_texts_alike_mostly_by_a_common_passage_are_linked(spark):
     assert found == {i: i % 200 for i in range(206)}
 
 
+def test_texts_meet_only_leaders_they_can_be_similar_to(spark):
+    text = words(80, 94)
+    near = text[:70] + words(10, 95)
+    texts = [text, near, *(words(80, 300 + i) for i in range(40))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    # All texts are put into one bucket, where the first one leads.
+    members = order_minhash.sketch_texts(docs).selectExpr("doc_id", "1L bucket", "text_key", "n_words", "odd", "text_key root")
+    leaders = members.filter("doc_id = 0").selectExpr(
+        "bucket", "text_key leader", "n_words leader_words", "odd leader_odd", "root leader_root")
+    keys = {hashlib.md5(" ".join(t).encode()).hexdigest() for t in (text, near)}
+    assert [{r.a, r.b} for r in order_minhash.met_leaders(members, leaders, 0.8).collect()] == [keys]
+
+
 def test_similar_texts_share_one_of_their_rarest_pairs():
     pick = random.Random(93)
     for least in (0.8, 0.6, 0.4):
